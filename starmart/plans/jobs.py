@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import reports as R
 from starmart.plans import warehouse as W
 from starmart.sources.feeds import read_sales_feeds
 
@@ -47,3 +48,172 @@ def kpi_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross revenue per month of the year beside the month's target."""
     feeds = _feeds(spark, source_dir)
     return W.build_kpi(W.star_rows(feeds), feeds.targets)
+
+
+# ---- report, cube and KPI datasets --------------------------------------------------
+
+def _star(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.star_rows(_feeds(spark, source_dir))
+
+
+def _kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return W.build_kpi(W.star_rows(feeds), feeds.targets)
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross revenue per month of the year, all years together."""
+    return W.monthly_revenue(_star(spark, source_dir))
+
+
+def kpi_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar year and month beside that month's target."""
+    feeds = _feeds(spark, source_dir)
+    return W.build_kpi(W.star_rows(feeds), feeds.targets, by_year=True) \
+        .select("time_year", "time_month", "total_revenue", "target")
+
+
+def measure_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.measure_quantity(_star(spark, source_dir))
+
+
+def measure_total_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.measure_total_price(_star(spark, source_dir))
+
+
+def measure_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.measure_discount(_star(spark, source_dir))
+
+
+def measure_fact_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.measure_fact_count(_star(spark, source_dir))
+
+
+def cube_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures by state and year for facts sold under Gold status."""
+    return R.gold_state_year_slice(_star(spark, source_dir))
+
+
+def time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.time_rollup(_star(spark, source_dir))
+
+
+def geographic_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.geographic_rollup(_star(spark, source_dir))
+
+
+def cube_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.cube_aggregate(_star(spark, source_dir))
+
+
+def drill_down(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of the second quarter of 2017."""
+    return R.quarter_drill_down(_star(spark, source_dir), 2017, 2)
+
+
+def cube_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by customer status and year, 2015 to 2018 across."""
+    return R.status_year_pivot(_star(spark, source_dir))
+
+
+def kpi_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.kpi_ordered(_kpi(spark, source_dir))
+
+
+def revenue_ranked_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.revenue_ranked_cells(_star(spark, source_dir))
+
+
+def top_n_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.top_month_cells(_star(spark, source_dir), 10)
+
+
+def discount_percent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.discount_percent(W.fact_sales(_feeds(spark, source_dir)))
+
+
+def location_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    current = W.customer_dimension(feeds.customers).where("validity_end_date IS NULL")
+    return R.location_map(current, feeds.states)
+
+
+def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.revenue_by(_star(spark, source_dir), "customer_state")
+
+
+def revenue_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.revenue_by(_star(spark, source_dir), "customer_status")
+
+
+def revenue_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.revenue_by(_star(spark, source_dir), "customer_gender")
+
+
+def _ranking(spark, source_dir, entity: str, by: str, ascending: bool) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    dims = W.build_dimensions(feeds)
+    star = W.star_rows(feeds, dims)
+    dim, key, name = {"customer": (dims.customer, "id_customer", "customer_name"),
+                      "seller": (dims.seller, "id_seller", "seller_name"),
+                      "product": (dims.product, "id_product", "product_name")}[entity]
+    return R.ranking(star, dim, key, name, by, ascending, 5)
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ranking(spark, source_dir, "customer", "revenue", False)
+
+
+def top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ranking(spark, source_dir, "seller", "revenue", False)
+
+
+def worst_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ranking(spark, source_dir, "seller", "revenue", True)
+
+
+def best_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ranking(spark, source_dir, "product", "quantity", False)
+
+
+def least_sold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ranking(spark, source_dir, "product", "quantity", True) \
+        .select("position", "id_product", "name", "quantity", "revenue")
+
+
+def seller_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.seller_monthly_trend(_star(spark, source_dir))
+
+
+def product_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.product_discounts(_star(spark, source_dir))
+
+
+def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sales_trend(_star(spark, source_dir))
+
+
+def kpi_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.kpi_attainment(_kpi(spark, source_dir))
+
+
+def product_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.product_monthly_revenue(_star(spark, source_dir))
+
+
+def seller_by_customer_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.seller_by_customer_status(_star(spark, source_dir))
+
+
+def geographic_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.geographic_distribution(_star(spark, source_dir))
+
+
+def measure_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of KPI targets for June, July and August."""
+    return R.kpi_measure(_kpi(spark, source_dir), "target", [6, 7, 8])
+
+
+def measure_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of KPI revenue for June, July and August."""
+    return R.kpi_measure(_kpi(spark, source_dir), "total_revenue", [6, 7, 8])
