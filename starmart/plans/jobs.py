@@ -8,11 +8,22 @@ storage, and return what they stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import checks as K
+from starmart.plans import audits as A
+from starmart.plans import history as H
+from starmart.plans import maintenance as M
+from starmart.plans import quality as Q
 from starmart.plans import reports as R
+from starmart.plans import sales as S
+from starmart.plans import validation as V
 from starmart.plans import warehouse as W
+from starmart.session import job_folder
 from starmart.sources.feeds import read_sales_feeds
+from starmart.sources.tables import replace_table
 
 
 def _feeds(spark: SparkSession, source_dir: str):
@@ -217,3 +228,242 @@ def measure_target(spark: SparkSession, source_dir: str) -> DataFrame:
 def measure_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum of KPI revenue for June, July and August."""
     return R.kpi_measure(_kpi(spark, source_dir), "total_revenue", [6, 7, 8])
+
+
+# ---- dimension history ------------------------------------------------------------------
+
+CUSTOMER_AUDIT_RANGE = (1, 5)
+LOAD_STEP_BASE = dt.datetime(2017, 1, 1)
+LOAD_STEP_APPLIED = dt.datetime(2017, 7, 1)
+
+
+def _customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.customer_dimension(_feeds(spark, source_dir).customers)
+
+
+def customer_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer load, the INSERT/UPDATE action rows of the merge."""
+    return H.change_feed(_customer_dim(spark, source_dir))
+
+
+def customer_expired_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.expired_versions(_customer_dim(spark, source_dir))
+
+
+def customer_closed_changed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.closed_changed(_customer_dim(spark, source_dir))
+
+
+def customer_new_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.new_versions(_customer_dim(spark, source_dir))
+
+
+def current_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.current_customers(_customer_dim(spark, source_dir))
+
+
+def customer_dim_load_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the 2017-07-01 customer snapshot to the dimension as it stood
+    after the 2017-01-01 load; the result goes to a new location."""
+    customers = _feeds(spark, source_dir).customers
+    folder = job_folder(spark, "customer_dim_load_step")
+    before = replace_table(H.history_until(customers, LOAD_STEP_BASE), f"{folder}/dim_customer/v1")
+    after = H.apply_snapshot(before, customers, LOAD_STEP_APPLIED)
+    return replace_table(after, f"{folder}/dim_customer/v2")
+
+
+def customer_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_history(_customer_dim(spark, source_dir), *CUSTOMER_AUDIT_RANGE)
+
+
+def fact_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return A.fact_versions(feeds, W.build_dimensions(feeds), *CUSTOMER_AUDIT_RANGE) \
+        .select(*A.AUDIT_COLUMNS)
+
+
+def monthly_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit of customers 1-5 restricted to March of any year."""
+    feeds = _feeds(spark, source_dir)
+    return A.audit_trail(feeds, W.build_dimensions(feeds), W.build_calendar(spark),
+                         *CUSTOMER_AUDIT_RANGE, month=3)
+
+
+def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return A.audit_trail(feeds, W.build_dimensions(feeds), W.build_calendar(spark),
+                         *CUSTOMER_AUDIT_RANGE)
+
+
+# ---- sales ---------------------------------------------------------------------------------
+
+FIRST_QUARTER_2016 = (201601, 201602, 201603)
+PREVIOUS_CUTOFF = dt.datetime(2018, 1, 1)
+NEW_CUTOFF = dt.datetime(2018, 7, 1)
+RELOAD_PERIODS = (201601, 201602, 201603, 201604, 201605, 201606)
+
+
+def current_sale_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the header feed into a stored current sales table."""
+    feeds = _feeds(spark, source_dir)
+    folder = job_folder(spark, "current_sale_headers")
+    return replace_table(S.merge_current(None, feeds.headers), f"{folder}/sales")
+
+
+def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.sale_sequence(_feeds(spark, source_dir).headers)
+
+
+def sale_lines_with_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.sale_lines_with_headers(_feeds(spark, source_dir)).select(
+        "id_sale", "id_product", "id_seller", "id_customer", "sale_date", "quantity",
+        "unit_price", "total_price", "discount")
+
+
+def sale_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.sale_time_keys(Q.current_headers(_feeds(spark, source_dir).headers))
+
+
+def customer_versions_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return S.customer_versions_at_sale(Q.current_headers(feeds.headers),
+                                       W.customer_dimension(feeds.customers))
+
+
+def unmatched_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return S.unmatched_lines(W.sale_lines_with_headers(feeds), W.build_dimensions(feeds))
+
+
+def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return S.header_line_reconciliation(feeds.headers, feeds.details)
+
+
+def sales_in_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current sales of January to March 2016."""
+    return S.sales_in_periods(Q.current_headers(_feeds(spark, source_dir).headers),
+                              FIRST_QUARTER_2016)
+
+
+def late_arrival_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods before 2018-01-01 that received versions recorded in the
+    first half of 2018."""
+    return S.late_arrivals(_feeds(spark, source_dir).headers, PREVIOUS_CUTOFF, NEW_CUTOFF)
+
+
+# ---- checks and quarantine -----------------------------------------------------------------
+
+def customer_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected customer snapshot rows, written to a quarantine table."""
+    folder = job_folder(spark, "customer_row_quarantine")
+    return replace_table(V.customer_quarantine(_feeds(spark, source_dir).customers),
+                         f"{folder}/quarantine/customer_snapshots")
+
+
+def sale_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected sale lines, written to a quarantine table."""
+    folder = job_folder(spark, "sale_line_quarantine")
+    return replace_table(V.line_quarantine(_feeds(spark, source_dir)),
+                         f"{folder}/quarantine/sale_details")
+
+
+def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per feed and rule; violating rows go to quarantine."""
+    feeds = _feeds(spark, source_dir)
+    folder = job_folder(spark, "source_validation")
+    for table, rows in V.quarantine_rows(feeds).items():
+        replace_table(rows, f"{folder}/quarantine/{table}")
+    return V.rule_violations(feeds)
+
+
+def load_operational_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed operational tables and quarantine, with row counts."""
+    feeds = _feeds(spark, source_dir)
+    return V.load_operational(feeds, job_folder(spark, "load_operational_sources"))
+
+
+def required_field_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.required_field_nulls(_feeds(spark, source_dir))
+
+
+def duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.duplicate_source_keys(_feeds(spark, source_dir))
+
+
+def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.orphan_foreign_keys(_feeds(spark, source_dir))
+
+
+def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.domain_violations(_feeds(spark, source_dir))
+
+
+def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    dims = W.build_dimensions(feeds)
+    return V.star_key_check(W.fact_sales(feeds, dims), dims, W.build_calendar(spark))
+
+
+def hierarchy_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer names that map to more than one state across versions."""
+    return K.hierarchy_conflicts(_customer_dim(spark, source_dir), "customer_name",
+                                 "customer_state")
+
+
+def version_overlap_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    dims = W.build_dimensions(_feeds(spark, source_dir))
+    return V.version_overlap_check(dims, {"customer": W.CUSTOMER_DIM, "product": W.PRODUCT_DIM,
+                                          "seller": W.SELLER_DIM})
+
+
+# ---- stored tables and maintenance ---------------------------------------------------------
+
+def fact_sales_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact, written partitioned by period and read back."""
+    feeds = _feeds(spark, source_dir)
+    layout = M.WarehouseLayout(job_folder(spark, "fact_sales_build"))
+    return M.store_facts(W.fact_sales(feeds), layout.facts)
+
+
+def fact_period_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the full fact table, then reload January to June 2016."""
+    feeds = _feeds(spark, source_dir)
+    dims = W.build_dimensions(feeds)
+    layout = M.WarehouseLayout(job_folder(spark, "fact_period_reload"))
+    M.store_facts(W.fact_sales(feeds, dims), layout.facts)
+    return M.reload_periods(feeds, dims, layout, RELOAD_PERIODS)
+
+
+def incremental_monthly_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact table month by month, one partition write per month."""
+    feeds = _feeds(spark, source_dir)
+    layout = M.WarehouseLayout(job_folder(spark, "incremental_monthly_loads"))
+    return M.load_month_by_month(feeds, W.build_dimensions(feeds), layout)
+
+
+def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the 2018-01-01 state to 2018-07-01 with only the new rows."""
+    feeds = _feeds(spark, source_dir)
+    layout = M.WarehouseLayout(job_folder(spark, "warehouse_incremental_refresh"))
+    return M.incremental_refresh(feeds, layout, PREVIOUS_CUTOFF, NEW_CUTOFF)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = _feeds(spark, source_dir)
+    return M.refresh_warehouse(feeds, M.WarehouseLayout(job_folder(spark, "warehouse_refresh")))
+
+
+def cube_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = job_folder(spark, "cube_materialize")
+    return M.materialize_cube(_star(spark, source_dir), f"{folder}/cube_cells")
+
+
+def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the header feed into the fact table and return the facts."""
+    from starmart.streaming.fact_stream import run_fact_stream
+    feeds = _feeds(spark, source_dir)
+    folder = job_folder(spark, "streaming_fact_load")
+    layout = M.WarehouseLayout(folder)
+    return run_fact_stream(feeds, W.build_dimensions(feeds), layout, source_dir,
+                           f"{folder}/_checkpoint", file_pattern="sale_headers.parquet")

@@ -138,9 +138,14 @@ def header_verdicts(headers: DataFrame, customers: DataFrame, sellers: DataFrame
     return out.withColumn("rule", _first_rule(list(flags)))
 
 
+def usable_current(current: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Current headers whose customer and seller occur in some snapshot."""
+    rows = current.where(F.col("id_customer").isNotNull())
+    return rows.join(present_keys(customers, "id_customer"), "id_customer", "left_semi") \
+        .join(present_keys(sellers, "id_seller"), "id_seller", "left_semi") \
+        .select(*current.columns)
+
+
 def usable_headers(headers: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Current headers whose customer and seller are known."""
-    current = current_headers(headers).where(F.col("id_customer").isNotNull())
-    return current.join(present_keys(customers, "id_customer"), "id_customer", "left_semi") \
-        .join(present_keys(sellers, "id_seller"), "id_seller", "left_semi") \
-        .select(*headers.columns)
+    return usable_current(current_headers(headers), customers, sellers)

@@ -57,14 +57,17 @@ dim_{prefix} AS (
 
 CUSTOMER_TRACKED = ["customer_name", "customer_state", "customer_gender", "customer_status"]
 
-WAREHOUSE_CTES = "WITH" + _snapshot_ctes(
-    "customer", "customer_snapshots", "id_customer", CUSTOMER_TRACKED,
+def warehouse_ctes(customers: str = "customer_snapshots", products: str = "product_catalog",
+                   sellers: str = "seller_roster", headers: str = "sale_headers") -> str:
+    """The warehouse CTEs over the given source tables or subqueries."""
+    return "WITH" + _snapshot_ctes(
+    "customer", customers, "id_customer", CUSTOMER_TRACKED,
     {"customer_name": 50, "customer_state": 2, "customer_gender": 1, "customer_status": 50},
     CUSTOMER_TRACKED, "customer_key") + _snapshot_ctes(
-    "product", "product_catalog", "id_product", ["product_name", "product_price"],
+    "product", products, "id_product", ["product_name", "product_price"],
     {"product_name": 100}, ["product_name"], "product_key") + _snapshot_ctes(
-    "seller", "seller_roster", "id_seller", ["seller_name"],
-    {"seller_name": 50}, ["seller_name"], "seller_key") + """
+    "seller", sellers, "id_seller", ["seller_name"],
+    {"seller_name": 50}, ["seller_name"], "seller_key") + f"""
 dim_time AS (
     SELECT CAST(datediff('day', DATE '1970-01-01', CAST(d AS DATE)) + 1 AS BIGINT) AS time_key,
            CAST(d AS DATE) AS time_date, CAST(dayofmonth(d) AS INTEGER) AS time_day,
@@ -75,14 +78,14 @@ dim_time AS (
 hdr_current AS (
     SELECT id_sale, id_seller, id_customer, sale_date, total, recorded_at FROM (
         SELECT *, row_number() OVER (PARTITION BY id_sale ORDER BY recorded_at DESC) AS rn
-        FROM sale_headers) WHERE rn = 1),
+        FROM {headers}) WHERE rn = 1),
 hdr_verdict AS (
     SELECT h.*,
         h.id_customer IS NULL AS breaks_null_required,
         h.id_customer IS NOT NULL AND NOT EXISTS (
-            SELECT 1 FROM customer_snapshots c WHERE c.id_customer = h.id_customer)
+            SELECT 1 FROM {customers} c WHERE c.id_customer = h.id_customer)
             AS breaks_orphan_customer,
-        NOT EXISTS (SELECT 1 FROM seller_roster s WHERE s.id_seller = h.id_seller)
+        NOT EXISTS (SELECT 1 FROM {sellers} s WHERE s.id_seller = h.id_seller)
             AS breaks_orphan_seller
     FROM hdr_current h),
 hdr_usable AS (
@@ -94,8 +97,8 @@ line_rows AS (
 line_flagged AS (
     SELECT *, count(*) OVER (PARTITION BY id_product, id_sale) AS variants,
         discount IS NULL AS breaks_null_required,
-        NOT EXISTS (SELECT 1 FROM sale_headers h WHERE h.id_sale = r.id_sale) AS breaks_orphan_sale,
-        NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.id_product = r.id_product)
+        NOT EXISTS (SELECT 1 FROM {headers} h WHERE h.id_sale = r.id_sale) AS breaks_orphan_sale,
+        NOT EXISTS (SELECT 1 FROM {products} p WHERE p.id_product = r.id_product)
             AS breaks_orphan_product
     FROM line_rows r),
 line_verdict AS (
@@ -114,7 +117,8 @@ fact_wide AS (
     SELECT x.*, s.seller_key, s.seller_name, c.customer_key, c.customer_name, c.customer_state,
            c.customer_gender, c.customer_status, p.product_key, p.product_name,
            t.time_key, t.time_date, t.time_year, t.time_quarter, t.time_month, t.time_day,
-           CAST(t.time_year * 100 + t.time_month AS INTEGER) AS sale_period
+           CAST(t.time_year * 100 + t.time_month AS INTEGER) AS sale_period,
+           x.id_sale * 1048576 + p.product_key AS sale_key
     FROM lines_with_headers x
     JOIN dim_seller s ON s.id_seller = x.id_seller AND x.sale_date >= s.validity_start_date
          AND (s.validity_end_date IS NULL OR x.sale_date < s.validity_end_date)
@@ -136,6 +140,10 @@ kpi AS (
     GROUP BY f.time_month)
 """
 
+
+
+WAREHOUSE_CTES = warehouse_ctes()
+
 CUSTOMER_DIM_HISTORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_customer"
 PRODUCT_DIM_HISTORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_product"
 SELLER_DIM_HISTORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_seller"
@@ -145,7 +153,7 @@ SALE_LINES_WITH_HEADERS_SQL = WAREHOUSE_CTES + """
 SELECT id_sale, id_product, id_seller, id_customer, sale_date, quantity, unit_price, total_price,
        discount FROM lines_with_headers"""
 FACT_SALES_SQL = WAREHOUSE_CTES + """
-SELECT id_sale, seller_key, customer_key, product_key, time_key, quantity, unit_price,
+SELECT sale_key, id_sale, seller_key, customer_key, product_key, time_key, quantity, unit_price,
        total_price, discount, sale_period FROM fact_wide"""
 STAR_VIEW_SQL = WAREHOUSE_CTES + "SELECT * FROM star"
 KPI_BUILD_SQL = WAREHOUSE_CTES + "SELECT * FROM kpi"

@@ -3,8 +3,13 @@ tables (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
+from starmart.plans import audits_sql as asql
+from starmart.plans import history_sql as hsql
 from starmart.plans import jobs
+from starmart.plans import maintenance_sql as msql
 from starmart.plans import reports_sql as rsql
+from starmart.plans import sales_sql as ssql
+from starmart.plans import validation_sql as vsql
 from starmart.plans import warehouse_sql as wsql
 from tests.helpers import assert_matches_sql
 
@@ -50,6 +55,51 @@ CASES = {
     "geographic_distribution": (jobs.geographic_distribution, rsql.GEOGRAPHIC_DISTRIBUTION_SQL),
     "measure_target": (jobs.measure_target, rsql.MEASURE_TARGET_SQL),
     "measure_total_revenue": (jobs.measure_total_revenue, rsql.MEASURE_TOTAL_REVENUE_SQL),
+    "customer_change_feed": (jobs.customer_change_feed, hsql.CUSTOMER_CHANGE_FEED_SQL),
+    "customer_expired_versions": (jobs.customer_expired_versions,
+                                  hsql.CUSTOMER_EXPIRED_VERSIONS_SQL),
+    "customer_closed_changed": (jobs.customer_closed_changed, hsql.CUSTOMER_CLOSED_CHANGED_SQL),
+    "customer_new_versions": (jobs.customer_new_versions, hsql.CUSTOMER_NEW_VERSIONS_SQL),
+    "current_customer_versions": (jobs.current_customer_versions,
+                                  hsql.CURRENT_CUSTOMER_VERSIONS_SQL),
+    "customer_dim_load_step": (jobs.customer_dim_load_step, hsql.CUSTOMER_DIM_LOAD_STEP_SQL),
+    "hierarchy_check": (jobs.hierarchy_check, hsql.HIERARCHY_CHECK_SQL),
+    "version_overlap_check": (jobs.version_overlap_check, hsql.VERSION_OVERLAP_CHECK_SQL),
+    "customer_history_audit": (jobs.customer_history_audit, asql.CUSTOMER_HISTORY_AUDIT_SQL),
+    "fact_version_audit": (jobs.fact_version_audit, asql.FACT_VERSION_AUDIT_SQL),
+    "monthly_version_audit": (jobs.monthly_version_audit, asql.MONTHLY_VERSION_AUDIT_SQL),
+    "audit_trail": (jobs.audit_trail, asql.AUDIT_TRAIL_SQL),
+    "current_sale_headers": (jobs.current_sale_headers, ssql.CURRENT_SALE_HEADERS_SQL),
+    "surrogate_key_assignment": (jobs.surrogate_key_assignment,
+                                 ssql.SURROGATE_KEY_ASSIGNMENT_SQL),
+    "sale_lines_with_headers": (jobs.sale_lines_with_headers, wsql.SALE_LINES_WITH_HEADERS_SQL),
+    "sale_time_keys": (jobs.sale_time_keys, ssql.SALE_TIME_KEYS_SQL),
+    "customer_versions_at_sale": (jobs.customer_versions_at_sale,
+                                  ssql.CUSTOMER_VERSIONS_AT_SALE_SQL),
+    "unmatched_sale_lines": (jobs.unmatched_sale_lines, ssql.UNMATCHED_SALE_LINES_SQL),
+    "header_line_reconciliation": (jobs.header_line_reconciliation,
+                                   ssql.HEADER_LINE_RECONCILIATION_SQL),
+    "sales_in_periods": (jobs.sales_in_periods, ssql.SALES_IN_PERIODS_SQL),
+    "late_arrival_reload": (jobs.late_arrival_reload, ssql.LATE_ARRIVAL_RELOAD_SQL),
+    "customer_row_quarantine": (jobs.customer_row_quarantine, vsql.CUSTOMER_ROW_QUARANTINE_SQL),
+    "sale_line_quarantine": (jobs.sale_line_quarantine, vsql.SALE_LINE_QUARANTINE_SQL),
+    "source_validation": (jobs.source_validation, vsql.SOURCE_VALIDATION_SQL),
+    "load_operational_sources": (jobs.load_operational_sources,
+                                 vsql.LOAD_OPERATIONAL_SOURCES_SQL),
+    "required_field_nulls": (jobs.required_field_nulls, vsql.REQUIRED_FIELD_NULLS_SQL),
+    "duplicate_source_keys": (jobs.duplicate_source_keys, vsql.DUPLICATE_SOURCE_KEYS_SQL),
+    "orphan_foreign_keys": (jobs.orphan_foreign_keys, vsql.ORPHAN_FOREIGN_KEYS_SQL),
+    "domain_violations": (jobs.domain_violations, vsql.DOMAIN_VIOLATIONS_SQL),
+    "star_key_check": (jobs.star_key_check, vsql.STAR_KEY_CHECK_SQL),
+    "fact_sales_build": (jobs.fact_sales_build, msql.FACT_SALES_BUILD_SQL),
+    "fact_period_reload": (jobs.fact_period_reload, msql.FACT_PERIOD_RELOAD_SQL),
+    "incremental_monthly_loads": (jobs.incremental_monthly_loads,
+                                  msql.INCREMENTAL_MONTHLY_LOADS_SQL),
+    "warehouse_incremental_refresh": (jobs.warehouse_incremental_refresh,
+                                      msql.WAREHOUSE_INCREMENTAL_REFRESH_SQL),
+    "warehouse_refresh": (jobs.warehouse_refresh, msql.WAREHOUSE_REFRESH_SQL),
+    "cube_materialize": (jobs.cube_materialize, msql.CUBE_MATERIALIZE_SQL),
+    "streaming_fact_load": (jobs.streaming_fact_load, msql.STREAMING_FACT_LOAD_SQL),
 }
 
 
