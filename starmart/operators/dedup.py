@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,17 +38,12 @@ def distinct_with_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame
 def with_key_count(df: DataFrame, key: Sequence[str], count_col: str) -> DataFrame:
     """Add the number of rows sharing each key (NULL keys compare equal).
 
-    Counts are aggregated first and joined back on the key, which adaptive
-    execution can split when one key is heavily skewed; a window over the
-    key would put a hot key's rows into a single task.
+    The count is a window over the key. Callers first collapse exact
+    repeats (so a hot group of copies is already one row) and partition by
+    a prefix of the key, which lets the window reuse that partitioning
+    instead of shuffling again.
     """
-    renamed = {k: f"_kc_{k}" for k in key}
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias(count_col)) \
-        .select(*[F.col(k).alias(renamed[k]) for k in key], count_col)
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & df[k].eqNullSafe(counts[renamed[k]])
-    return df.join(counts, cond, "inner").drop(*renamed.values())
+    return df.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*key)))
 
 
 def present_keys(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:

@@ -87,8 +87,10 @@ def replay_snapshots(usable: DataFrame, schedule: DataFrame, spec: Scd2Spec,
     continuing after ``key_offset``.
     """
     bk, tracked = spec.business_key, list(spec.tracked)
+    # The schedule holds one row per load, so broadcasting it is bounded and
+    # keeps the rows partitioned by business key for the window below.
     rows = usable.select(bk, F.col(ts_col).alias("_ts"), *tracked).join(
-        schedule, F.col("_ts") == F.col("load_ts"), "inner")
+        F.broadcast(schedule), F.col("_ts") == F.col("load_ts"), "inner")
     by_key = Window.partitionBy(bk).orderBy("_ts")
     prev = {c: F.lag(c).over(by_key) for c in tracked}
     differs = F.lit(False)

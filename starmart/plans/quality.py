@@ -60,7 +60,7 @@ def snapshot_verdicts(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
     """Distinct snapshot rows with ``copies``, ``variants`` (distinct rows of
     the same key and snapshot) and ``rule``: the first of null_required,
     too_long, conflicting_duplicate that applies, NULL for a usable row."""
-    rows = distinct_with_copies(raw, "copies")
+    rows = distinct_with_copies(raw, "copies").repartition(rules.key)
     rows = with_key_count(rows, [rules.key, rules.ts_col], "variants")
     rule = (F.when(rules.null_required(), F.lit("null_required"))
             .when(rules.too_long(), F.lit("too_long"))
@@ -78,8 +78,7 @@ def line_verdicts(details: DataFrame, headers: DataFrame, catalog: DataFrame) ->
     of null_required (no discount), orphan_sale, orphan_product,
     duplicate_key that applies, NULL for a usable line. Zero or negative
     quantities and inconsistent totals are kept as given."""
-    rows = distinct_with_copies(details, "copies")
-    rows = with_key_count(rows, ["id_product", "id_sale"], "variants")
+    rows = distinct_lines(details)
     sales = present_keys(headers, "id_sale").withColumn("_sale_known", F.lit(True))
     products = present_keys(catalog, "id_product").withColumn("_product_known", F.lit(True))
     rows = rows.join(sales, "id_sale", "left").join(products, "id_product", "left")
@@ -105,6 +104,25 @@ def _first_rule(names: list[str]) -> Column:
 LINE_RULES = ("null_required", "orphan_sale", "orphan_product", "duplicate_key")
 
 
+def distinct_lines(details: DataFrame) -> DataFrame:
+    """Distinct sale lines with ``copies`` and ``variants`` (distinct rows of
+    the same product and sale). Exact repeats collapse map-side before any
+    shuffle; the distinct rows are then partitioned once by sale, which the
+    variant count and the joins to headers reuse."""
+    rows = distinct_with_copies(details, "copies").repartition("id_sale")
+    return with_key_count(rows, ["id_sale", "id_product"], "variants")
+
+
+def fact_lines(details: DataFrame) -> DataFrame:
+    """Lines the fact build can take before its joins: a discount and an
+    unambiguous (product, sale) pair. The remaining line rules (the sale
+    and the product exist) are implied by the fact's inner joins to a
+    current header and to a product version, so they need no pass here."""
+    rows = distinct_lines(details)
+    return rows.where(F.col("discount").isNotNull() & (F.col("variants") == 1)) \
+        .select(*details.columns)
+
+
 def usable_lines(details: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sale lines the fact build takes, exact repeats counted once."""
     return line_verdicts(details, headers, catalog).where(F.col("rule").isNull()) \

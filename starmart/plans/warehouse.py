@@ -22,7 +22,8 @@ from starmart.functions.calendar import (CALENDAR_END, CALENDAR_START, calendar_
 from starmart.operators.scd2 import Scd2Spec, load_schedule, replay_snapshots
 from starmart.operators.temporal import point_in_time_join
 from starmart.plans.quality import (CUSTOMER_RULES, PRODUCT_RULES, SELLER_RULES, SnapshotRules,
-                                    usable_headers, usable_lines, usable_snapshot_rows)
+                                    current_headers, fact_lines, usable_headers, usable_lines,
+                                    usable_snapshot_rows)
 from starmart.sources.feeds import SalesFeeds
 
 CUSTOMER_DIM = Scd2Spec("id_customer", "customer_key",
@@ -110,10 +111,16 @@ def _sale_key():
 def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None = None,
               attributes: bool = False, headers: DataFrame | None = None) -> DataFrame:
     """Facts with keys, metrics, period and (optionally) the attributes of
-    the versions they point to. ``headers`` overrides the usable current
-    headers (streaming and incremental loads pass a subset)."""
+    the versions they point to. ``headers`` overrides the current headers
+    (streaming loads and audits pass a subset).
+
+    A header whose customer or seller occurs in no snapshot has no version
+    to join, and a line whose product is in no catalog snapshot has none
+    either, so the inner point-in-time joins apply those usability rules
+    without separate existence checks."""
     if headers is None:
-        headers = usable_headers(feeds.headers, feeds.customers, feeds.sellers)
+        headers = current_headers(feeds.headers)
+    headers = headers.where(F.col("id_customer").isNotNull())
     if periods is not None:
         headers = headers.where(in_periods("sale_date", periods))
     seller_take = ["seller_key"] + (["seller_name"] if attributes else [])
@@ -123,8 +130,7 @@ def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None
     sales = headers.select("id_sale", "id_seller", "id_customer", "sale_date")
     sales = point_in_time_join(sales, dims.seller, "id_seller", "sale_date", seller_take)
     sales = point_in_time_join(sales, dims.customer, "id_customer", "sale_date", customer_take)
-    lines = usable_lines(feeds.details, feeds.headers, feeds.products)
-    rows = lines.join(sales, "id_sale", "inner")
+    rows = fact_lines(feeds.details).join(sales, "id_sale", "inner")
     rows = point_in_time_join(rows, dims.product, "id_product", "sale_date", product_take)
     sale_day = F.to_date("sale_date")
     rows = rows.withColumn("time_key", calendar_key(sale_day)).where(F.col("time_key").isNotNull())
