@@ -86,3 +86,15 @@ def parse_dmy(text: Column | str) -> Column:
 
 def add_milliseconds(ts: Column, n: int) -> Column:
     return F.timestamp_add("MILLISECOND", F.lit(n), ts)
+
+
+def load_timestamp(ts: dt.datetime | None = None) -> Column:
+    """The effective time of a load: the given instant, or the session's
+    local time evaluated once per query."""
+    return F.lit(ts).cast("timestamp_ntz") if ts is not None else F.localtimestamp()
+
+
+def member_caption(col: Column | str) -> Column:
+    """Text caption of an integer date part (cube member captions)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast("string")

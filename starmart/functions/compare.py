@@ -31,3 +31,21 @@ def code_points(col: str | Column) -> Column:
     """Length in Unicode code points, blanks and combining marks included."""
     c = F.col(col) if isinstance(col, str) else col
     return F.length(c)
+
+
+def case_lookup(col: str | Column, mapping: dict) -> Column:
+    """A simple ``CASE`` without ``ELSE``: the mapped value, NULL when the
+    input matches no key."""
+    c = F.col(col) if isinstance(col, str) else col
+    out = None
+    for key, value in mapping.items():
+        out = F.when(c == F.lit(key), F.lit(value)) if out is None else \
+            out.when(c == F.lit(key), F.lit(value))
+    return out if out is not None else F.lit(None)
+
+
+def update_where(df, condition: Column, values: dict):
+    """Conditional update of a DataFrame: columns in ``values`` take the new
+    value where ``condition`` holds and keep theirs elsewhere."""
+    return df.withColumns({c: F.when(condition, F.lit(v) if not isinstance(v, Column) else v)
+                          .otherwise(F.col(c)) for c, v in values.items()})

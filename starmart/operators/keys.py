@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.tables import materialize
+
 
 def bucket_of(col: str, width: int) -> Column:
     """A bucket of a fixed range of integer values, e.g. 65,536 ids."""
@@ -23,7 +25,8 @@ def bucket_of(col: str, width: int) -> Column:
 
 
 def dense_sequence(df: DataFrame, out_col: str, order_by: Sequence[str],
-                   buckets: Sequence[Column], start_after: int = 0) -> DataFrame:
+                   buckets: Sequence[Column], start_after: int = 0,
+                   materialize_input: bool = True) -> DataFrame:
     """Number rows 1, 2, ... (plus ``start_after``) in ``order_by`` order.
 
     ``order_by`` must be a unique total order of the rows, and ``buckets``
@@ -31,9 +34,14 @@ def dense_sequence(df: DataFrame, out_col: str, order_by: Sequence[str],
     bucket is sorted within one task, so buckets should hold a bounded
     number of rows; the bucket-count table holds one row per bucket and is
     the only thing ordered globally.
+
+    The rows are read twice (for the bucket counts and for the numbering),
+    so by default they are materialized once in the checkpoint folder.
     """
     names = [f"_bucket{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
+    if materialize_input:
+        keyed = materialize(keyed, "keys")
     counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

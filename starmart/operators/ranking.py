@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.tables import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -27,12 +29,12 @@ def with_position(df: DataFrame, order: Sequence[Column], position_col: str = "p
     funnelling them through one task.
 
     Rows are range-partitioned and sorted, numbered inside each partition,
-    and materialized with ``checkpoint`` so the numbering is fixed; each
-    partition's offset is the row count of the partitions before it, a
-    table with one row per partition.
+    and materialized in the checkpoint folder so the numbering is fixed;
+    each partition's offset is the row count of the partitions before it,
+    a table with one row per partition.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(ranged.withColumn("_rid", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     row = F.col("_rid") - F.shiftleft(part, _ROW_BITS)
     tagged = tagged.withColumn("_part", part).withColumn("_row", row)

@@ -47,13 +47,19 @@ PRODUCT_KEY_BITS = 20
 SALE_ID_LIMIT = 1 << (62 - PRODUCT_KEY_BITS)
 
 
-def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
-                   end: dt.date = CALENDAR_END) -> DataFrame:
-    """One row per day from ``start`` to ``end``, both included, keyed from 1."""
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included, with its
+    1-based position. ``spark.range`` generates it in parallel."""
     days = (end - start).days + 1
-    dates = spark.range(days).select(
+    return spark.range(days).select(
         (F.col("id") + 1).alias("time_key"),
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("time_date"))
+
+
+def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
+                   end: dt.date = CALENDAR_END) -> DataFrame:
+    """The calendar dimension: one row per day, keyed from 1, Sunday = 1."""
+    dates = date_spine(spark, start, end)
     parts = date_parts(F.col("time_date"))
     return dates.select("time_key", "time_date", *[v.alias(k) for k, v in parts.items()]) \
         .select(*CALENDAR_COLUMNS)

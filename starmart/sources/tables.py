@@ -51,6 +51,21 @@ def stage(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFra
     return replace_table(df, path, partition_by)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the session's checkpoint
+    folder and return it read back.
+
+    Later steps that use the rows more than once (a count and a join, say)
+    then read the files instead of recomputing the plan twice, and the
+    lineage is cut, so a lost executor does not force a recomputation from
+    the raw feeds.
+    """
+    from starmart.session import job_folder
+    path = job_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(staged: DataFrame, path: str, partition_col: str,
                          values: Iterable[int] | None = None) -> None:
     """Replace the given partitions of the table at ``path`` with ``staged``.
@@ -80,3 +95,28 @@ def overwrite_partitions(staged: DataFrame, path: str, partition_col: str,
 def partition_filter(col: str, values: Iterable[int]):
     """A predicate on a partition column that Spark uses to prune folders."""
     return F.col(col).isin(sorted({int(v) for v in values}))
+
+
+def create_tables(spark: SparkSession, database: str, schemas: dict[str, T.StructType],
+                  location: str) -> list[str]:
+    """Create a namespace and an empty, typed parquet table per schema, each
+    stored under ``location``. Existing tables are left as they are."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, schema in schemas.items():
+        full = f"`{database}`.`{name}`"
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=f"{location.rstrip('/')}/{name}",
+                                      source="parquet", schema=schema)
+        names.append(full)
+    return names
+
+
+def load_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Typed bulk load of files in any format Spark reads. Text formats fail
+    on the first malformed row instead of turning it into NULLs."""
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt in ("csv", "json", "text"):
+        reader = reader.option("mode", "FAILFAST")
+    return reader.options(**(options or {})).load(path).select(*schema.names)

@@ -118,3 +118,24 @@ def test_feed_with_wrong_schema_fails_before_any_write(spark, scratch):
     bad.write.parquet(f"{scratch}/seller_roster.parquet")
     with pytest.raises(SchemaMismatch):
         read_feed(spark, scratch, "seller_roster")
+
+
+def test_update_where_and_case_lookup(spark):
+    from starmart.functions.compare import case_lookup, update_where
+    df = spark.createDataFrame([(i, "Silver") for i in range(1, 8)], "id int, status string")
+    updated = update_where(df, F.col("id").between(1, 5), {"status": "Gold"})
+    assert [r.status for r in updated.orderBy("id").collect()] == ["Gold"] * 5 + ["Silver"] * 2
+    mapped = df.select(case_lookup("id", {1: 220000, 2: 230000}).alias("t")).collect()
+    assert [r.t for r in mapped][:3] == [220000, 230000, None]
+
+
+def test_load_table_fails_fast_on_bad_text(spark, scratch):
+    from pyspark.sql import types as T
+
+    from starmart.sources.tables import load_table
+    path = f"{scratch}/bad.csv"
+    with open(path, "w") as fh:
+        fh.write("1,ok\nnot-a-number,bad\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    with pytest.raises(Exception):
+        load_table(spark, path, schema, "csv").collect()
