@@ -1,54 +1,31 @@
 """Dense, repeatable surrogate keys without a single-task global sort.
 
 A global ``row_number()`` funnels every row through one task, and
-``monotonically_increasing_id`` leaves gaps that depend on partitioning.
-Instead rows are grouped into buckets by a value-derived column that never
-decreases along the requested order. Each bucket is numbered on its own,
-in parallel, and offset by the row counts of all earlier buckets. The
-result equals ``row_number() OVER (ORDER BY ...)`` and does not depend on
-partitioning or on the run.
+``monotonically_increasing_id`` alone leaves gaps that depend on
+partitioning. Here rows are range-partitioned on the (unique) order, so
+partitions are balanced by sampling however skewed the leading column is
+(one load, one hour or one key holding a third of the rows still spreads
+over many partitions). Each partition is numbered in its own task, the
+numbered rows are materialized, and each partition is offset by the row
+counts of the partitions before it. The result equals
+``row_number() OVER (ORDER BY ...)`` and does not depend on partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.tables import materialize
+from starmart.operators.ranking import with_position
 
 
-def bucket_of(col: str, width: int) -> Column:
-    """A bucket of a fixed range of integer values, e.g. 65,536 ids."""
-    return F.floor(F.col(col) / F.lit(width)).cast("bigint")
-
-
-def dense_sequence(df: DataFrame, out_col: str, order_by: Sequence[str],
-                   buckets: Sequence[Column], start_after: int = 0,
-                   materialize_input: bool = True) -> DataFrame:
-    """Number rows 1, 2, ... (plus ``start_after``) in ``order_by`` order.
-
-    ``order_by`` must be a unique total order of the rows, and ``buckets``
-    must be monotone along it (rows of an earlier bucket come first). A
-    bucket is sorted within one task, so buckets should hold a bounded
-    number of rows; the bucket-count table holds one row per bucket and is
-    the only thing ordered globally.
-
-    The rows are read twice (for the bucket counts and for the numbering),
-    so by default they are materialized once in the checkpoint folder.
-    """
-    names = [f"_bucket{i}" for i in range(len(buckets))]
-    keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
-    if materialize_input:
-        keyed = materialize(keyed, "keys")
-    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *names,
-        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_offset"))
-    within = Window.partitionBy(*names).orderBy(*order_by)
-    numbered = keyed.join(offsets, on=names, how="inner").withColumn(
-        out_col,
-        (F.lit(start_after) + F.col("_bucket_offset") + F.row_number().over(within)).cast("bigint"))
-    return numbered.drop(*names, "_bucket_offset")
+def dense_sequence(df: DataFrame, out_col: str, order_by: Sequence[str | Column],
+                   start_after: int = 0) -> DataFrame:
+    """Number rows ``start_after + 1, start_after + 2, ...`` in ``order_by``
+    order, which must be a unique total order of the rows."""
+    order = [F.col(c).asc() if isinstance(c, str) else c for c in order_by]
+    numbered = with_position(df, order, "_seq")
+    return numbered.withColumn(out_col, (F.col("_seq") + F.lit(start_after)).cast("bigint")) \
+        .drop("_seq")

@@ -31,7 +31,7 @@ def with_position(df: DataFrame, order: Sequence[Column], position_col: str = "p
     Rows are range-partitioned and sorted, numbered inside each partition,
     and materialized in the checkpoint folder so the numbering is fixed;
     each partition's offset is the row count of the partitions before it,
-    a table with one row per partition.
+    a table with one row per partition (so broadcasting it is bounded).
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(ranged.withColumn("_rid", F.monotonically_increasing_id()), "positions")

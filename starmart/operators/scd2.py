@@ -30,11 +30,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.compare import any_changed
-from starmart.operators.keys import bucket_of, dense_sequence
+from starmart.operators.keys import dense_sequence
 
 
 @dataclass(frozen=True)
@@ -46,16 +46,11 @@ class Scd2Spec:
     tracked: tuple[str, ...]
     start_col: str = "validity_start_date"
     end_col: str = "validity_end_date"
-    # Business-key range numbered in one task when assigning surrogate keys.
-    key_bucket_width: int = 1 << 16
 
     @property
     def columns(self) -> list[str]:
         return [self.surrogate_key, self.business_key, *self.tracked, self.start_col, self.end_col]
 
-    def key_buckets(self, start: str | None = None) -> list[Column]:
-        return [F.col(start or self.start_col), bucket_of(self.business_key, self.key_bucket_width)]
-
 
 def load_schedule(snapshots: DataFrame, ts_col: str = "snapshot_ts") -> DataFrame:
     """One row per load (distinct snapshot time) with the previous and next
@@ -71,8 +66,7 @@ def load_schedule(snapshots: DataFrame, ts_col: str = "snapshot_ts") -> DataFram
 
 def _assign_keys(versions: DataFrame, spec: Scd2Spec, start_after: int) -> DataFrame:
     keyed = dense_sequence(versions, spec.surrogate_key,
-                           order_by=[spec.start_col, spec.business_key],
-                           buckets=spec.key_buckets(), start_after=start_after)
+                           order_by=[spec.start_col, spec.business_key], start_after=start_after)
     return keyed.select(*spec.columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_key, in_periods, periods_between
 from starmart.operators.dedup import latest_version
-from starmart.operators.keys import bucket_of, dense_sequence
+from starmart.operators.keys import dense_sequence
 from starmart.operators.ranking import top_n, with_position
 from starmart.operators.temporal import lookup_time_key, point_in_time_join
 from starmart.plans.warehouse import build_calendar
@@ -21,8 +21,7 @@ def test_dense_sequence_equals_global_row_number(spark):
     rows = [(rnd.randint(0, 5), rnd.randint(-1000, 100000)) for _ in range(500)]
     rows = list({(a, b) for a, b in rows})
     df = spark.createDataFrame(rows, "grp int, id bigint").repartition(7)
-    got = dense_sequence(df, "seq", ["grp", "id"], [F.col("grp"), bucket_of("id", 97)],
-                         start_after=10)
+    got = dense_sequence(df, "seq", ["grp", "id"], start_after=10)
     expected = df.withColumn("seq", F.row_number().over(Window.orderBy("grp", "id")) + 10)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.operators.scd2 import (Scd2Spec, load_schedule, merge_snapshot, replay_snapshots,
+from starmart.operators.scd2 import (load_schedule, merge_snapshot, replay_snapshots,
                                      version_lineage)
 from starmart.plans import history as H
 from starmart.plans.quality import CUSTOMER_RULES, usable_snapshot_rows
@@ -135,9 +135,13 @@ def test_history_properties(spark, rows):
             assert key not in latest
 
 
-@pytest.mark.parametrize("width", [1, 2, 65536])
-def test_keys_do_not_depend_on_bucket_width(spark, width):
-    spec = Scd2Spec(**{**CUSTOMER_DIM.__dict__, "key_bucket_width": width})
-    raw = snapshots(spark)
-    usable = usable_snapshot_rows(raw, CUSTOMER_RULES)
-    assert _short(replay_snapshots(usable, load_schedule(raw), spec)) == EXPECTED
+@pytest.mark.parametrize("partitions", ["1", "3", "11"])
+def test_keys_do_not_depend_on_partitioning(spark, partitions):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        raw = snapshots(spark).repartition(int(partitions))
+        usable = usable_snapshot_rows(raw, CUSTOMER_RULES)
+        assert _short(replay_snapshots(usable, load_schedule(raw), CUSTOMER_DIM)) == EXPECTED
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
