@@ -19,7 +19,7 @@ CUSTOMER_EXPIRED_VERSIONS_SQL = WAREHOUSE_CTES + """
 SELECT v.customer_key, v.id_customer, v.validity_start_date, v.validity_end_date
 FROM dim_customer v
 WHERE v.validity_end_date IS NOT NULL AND NOT EXISTS (
-    SELECT 1 FROM customer_verdict u
+    SELECT 1 FROM customer_checked u
     WHERE u.rule IS NULL AND u.id_customer = v.id_customer AND u.snapshot_ts = v.validity_end_date)"""
 
 _CHANGED = ", ".join(f"CASE WHEN v.{c} <> u.{c} THEN '{c}' END" for c in CUSTOMER_TRACKED)
@@ -27,7 +27,7 @@ CUSTOMER_CLOSED_CHANGED_SQL = WAREHOUSE_CTES + f"""
 SELECT v.customer_key, v.id_customer, v.validity_end_date, n.customer_key AS next_key,
        list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns
 FROM dim_customer v
-JOIN customer_verdict u ON u.rule IS NULL AND u.id_customer = v.id_customer
+JOIN customer_checked u ON u.rule IS NULL AND u.id_customer = v.id_customer
      AND u.snapshot_ts = v.validity_end_date
 JOIN dim_customer n ON n.id_customer = v.id_customer AND n.validity_start_date = v.validity_end_date"""
 

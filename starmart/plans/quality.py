@@ -56,7 +56,7 @@ SELLER_RULES = SnapshotRules(
 SNAPSHOT_RULES = {r.table: r for r in (CUSTOMER_RULES, PRODUCT_RULES, SELLER_RULES)}
 
 
-def snapshot_verdicts(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
+def classify_snapshot_rows(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
     """Distinct snapshot rows with ``copies``, ``variants`` (distinct rows of
     the same key and snapshot) and ``rule``: the first of null_required,
     too_long, conflicting_duplicate that applies, NULL for a usable row."""
@@ -70,10 +70,10 @@ def snapshot_verdicts(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
 
 def usable_snapshot_rows(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
     """The rows a dimension load takes: one per key and snapshot."""
-    return snapshot_verdicts(raw, rules).where(F.col("rule").isNull()).select(*raw.columns)
+    return classify_snapshot_rows(raw, rules).where(F.col("rule").isNull()).select(*raw.columns)
 
 
-def line_verdicts(details: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
+def classify_lines(details: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct sale lines with ``copies``, rule flags and ``rule``: the first
     of null_required (no discount), orphan_sale, orphan_product,
     duplicate_key that applies, NULL for a usable line. Zero or negative
@@ -125,7 +125,7 @@ def fact_lines(details: DataFrame) -> DataFrame:
 
 def usable_lines(details: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sale lines the fact build takes, exact repeats counted once."""
-    return line_verdicts(details, headers, catalog).where(F.col("rule").isNull()) \
+    return classify_lines(details, headers, catalog).where(F.col("rule").isNull()) \
         .select(*details.columns)
 
 
@@ -137,7 +137,7 @@ def current_headers(headers: DataFrame) -> DataFrame:
 HEADER_RULES = ("null_required", "orphan_customer", "orphan_seller")
 
 
-def header_verdicts(headers: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+def classify_headers(headers: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Current sale headers with rule flags and ``rule``: the first of
     null_required (no customer), orphan_customer and orphan_seller that
     applies, NULL for a usable header. A key exists if it occurs in any

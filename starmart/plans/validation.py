@@ -31,18 +31,18 @@ SNAPSHOT_RULE_NAMES = ("null_required", "too_long", "conflicting_duplicate")
 def customer_quarantine(customers: DataFrame) -> DataFrame:
     """Distinct customer snapshot rows the dimension load rejects, with
     their raw copies and the first rule they break."""
-    v = Q.snapshot_verdicts(customers, Q.CUSTOMER_RULES)
+    v = Q.classify_snapshot_rows(customers, Q.CUSTOMER_RULES)
     return v.where(F.col("rule").isNotNull()).select(*customers.columns, "copies", "rule")
 
 
 def line_quarantine(feeds: SalesFeeds) -> DataFrame:
     """Distinct sale lines the fact build rejects, with copies and rule."""
-    v = Q.line_verdicts(feeds.details, feeds.headers, feeds.products)
+    v = Q.classify_lines(feeds.details, feeds.headers, feeds.products)
     return v.where(F.col("rule").isNotNull()).select(*feeds.details.columns, "copies", "rule")
 
 
 def _snapshot_flags(raw: DataFrame, rules: Q.SnapshotRules) -> DataFrame:
-    v = Q.snapshot_verdicts(raw, rules)
+    v = Q.classify_snapshot_rows(raw, rules)
     return v.select("*", rules.null_required().alias("breaks_null_required"),
                     rules.too_long().alias("breaks_too_long"),
                     (F.col("variants") > 1).alias("breaks_conflicting_duplicate"))
@@ -64,9 +64,9 @@ def rule_violations(feeds: SalesFeeds) -> DataFrame:
         raw = feeds.by_name()[table]
         parts.append(_rule_counts(_snapshot_flags(raw, Q.SNAPSHOT_RULES[table]), table,
                                   SNAPSHOT_RULE_NAMES))
-    parts.append(_rule_counts(Q.header_verdicts(feeds.headers, feeds.customers, feeds.sellers),
+    parts.append(_rule_counts(Q.classify_headers(feeds.headers, feeds.customers, feeds.sellers),
                               "sale_headers", Q.HEADER_RULES))
-    parts.append(_rule_counts(Q.line_verdicts(feeds.details, feeds.headers, feeds.products),
+    parts.append(_rule_counts(Q.classify_lines(feeds.details, feeds.headers, feeds.products),
                               "sale_details", Q.LINE_RULES))
     out = parts[0]
     for p in parts[1:]:
@@ -79,9 +79,9 @@ def quarantine_rows(feeds: SalesFeeds) -> dict[str, DataFrame]:
     out = {}
     for table in SNAPSHOT_FEEDS:
         raw = feeds.by_name()[table]
-        v = Q.snapshot_verdicts(raw, Q.SNAPSHOT_RULES[table])
+        v = Q.classify_snapshot_rows(raw, Q.SNAPSHOT_RULES[table])
         out[table] = v.where(F.col("rule").isNotNull()).select(*raw.columns, "copies", "rule")
-    hv = Q.header_verdicts(feeds.headers, feeds.customers, feeds.sellers)
+    hv = Q.classify_headers(feeds.headers, feeds.customers, feeds.sellers)
     out["sale_headers"] = hv.where(F.col("rule").isNotNull()).select(*feeds.headers.columns, "rule")
     out["sale_details"] = line_quarantine(feeds)
     return out

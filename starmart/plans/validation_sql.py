@@ -9,12 +9,12 @@ from starmart.sources.feeds import FEED_SCHEMAS, OPERATIONAL_FEEDS
 CUSTOMER_ROW_QUARANTINE_SQL = WAREHOUSE_CTES + """
 SELECT id_customer, customer_name, customer_state, customer_gender, customer_status, snapshot_ts,
        CAST(copies AS BIGINT) AS copies, rule
-FROM customer_verdict WHERE rule IS NOT NULL"""
+FROM customer_checked WHERE rule IS NOT NULL"""
 
 SALE_LINE_QUARANTINE_SQL = WAREHOUSE_CTES + """
 SELECT id_product, id_sale, quantity, unit_price, total_price, discount,
        CAST(copies AS BIGINT) AS copies, rule
-FROM line_verdict WHERE rule IS NOT NULL"""
+FROM line_checked WHERE rule IS NOT NULL"""
 
 _NON_KEY_NULL = {
     "customer": "customer_name IS NULL OR customer_state IS NULL OR customer_gender IS NULL "
@@ -35,11 +35,11 @@ def _snapshot_rules(prefix: str) -> str:
     table = _TABLES[prefix]
     parts = [
         f"SELECT '{table}' AS table_name, 'null_required' AS rule, "
-        f"count(*) FILTER (WHERE {_NON_KEY_NULL[prefix]}) AS violations FROM {prefix}_verdict",
+        f"count(*) FILTER (WHERE {_NON_KEY_NULL[prefix]}) AS violations FROM {prefix}_checked",
         f"SELECT '{table}', 'too_long', count(*) FILTER (WHERE {_TOO_LONG[prefix]}) "
-        f"FROM {prefix}_verdict",
+        f"FROM {prefix}_checked",
         f"SELECT '{table}', 'conflicting_duplicate', count(*) FILTER (WHERE variants > 1) "
-        f"FROM {prefix}_verdict",
+        f"FROM {prefix}_checked",
     ]
     return "\nUNION ALL\n".join(parts)
 
@@ -47,19 +47,19 @@ def _snapshot_rules(prefix: str) -> str:
 SOURCE_VALIDATION_SQL = WAREHOUSE_CTES + """, counts AS (
 """ + "\nUNION ALL\n".join([_snapshot_rules(p) for p in _TABLES] + [
     "SELECT 'sale_headers', 'null_required', count(*) FILTER (WHERE breaks_null_required) "
-    "FROM hdr_verdict",
+    "FROM hdr_checked",
     "SELECT 'sale_headers', 'orphan_customer', count(*) FILTER (WHERE breaks_orphan_customer) "
-    "FROM hdr_verdict",
+    "FROM hdr_checked",
     "SELECT 'sale_headers', 'orphan_seller', count(*) FILTER (WHERE breaks_orphan_seller) "
-    "FROM hdr_verdict",
+    "FROM hdr_checked",
     "SELECT 'sale_details', 'null_required', count(*) FILTER (WHERE breaks_null_required) "
-    "FROM line_verdict",
+    "FROM line_checked",
     "SELECT 'sale_details', 'orphan_sale', count(*) FILTER (WHERE breaks_orphan_sale) "
-    "FROM line_verdict",
+    "FROM line_checked",
     "SELECT 'sale_details', 'orphan_product', count(*) FILTER (WHERE breaks_orphan_product) "
-    "FROM line_verdict",
+    "FROM line_checked",
     "SELECT 'sale_details', 'duplicate_key', count(*) FILTER (WHERE breaks_duplicate_key) "
-    "FROM line_verdict",
+    "FROM line_checked",
 ]) + """)
 SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM counts
 WHERE violations > 0"""
@@ -67,20 +67,20 @@ WHERE violations > 0"""
 LOAD_OPERATIONAL_SOURCES_SQL = WAREHOUSE_CTES + """
 SELECT 'customer_snapshots' AS table_name,
        (SELECT count(*) FROM customer_snapshots) AS rows_read,
-       (SELECT count(*) FROM customer_verdict WHERE rule IS NULL) AS rows_loaded,
-       (SELECT count(*) FROM customer_verdict WHERE rule IS NOT NULL) AS rows_rejected
+       (SELECT count(*) FROM customer_checked WHERE rule IS NULL) AS rows_loaded,
+       (SELECT count(*) FROM customer_checked WHERE rule IS NOT NULL) AS rows_rejected
 UNION ALL SELECT 'product_catalog', (SELECT count(*) FROM product_catalog),
-       (SELECT count(*) FROM product_verdict WHERE rule IS NULL),
-       (SELECT count(*) FROM product_verdict WHERE rule IS NOT NULL)
+       (SELECT count(*) FROM product_checked WHERE rule IS NULL),
+       (SELECT count(*) FROM product_checked WHERE rule IS NOT NULL)
 UNION ALL SELECT 'seller_roster', (SELECT count(*) FROM seller_roster),
-       (SELECT count(*) FROM seller_verdict WHERE rule IS NULL),
-       (SELECT count(*) FROM seller_verdict WHERE rule IS NOT NULL)
+       (SELECT count(*) FROM seller_checked WHERE rule IS NULL),
+       (SELECT count(*) FROM seller_checked WHERE rule IS NOT NULL)
 UNION ALL SELECT 'sale_headers', (SELECT count(*) FROM sale_headers),
        (SELECT count(*) FROM hdr_usable),
        (SELECT count(*) FROM hdr_current) - (SELECT count(*) FROM hdr_usable)
 UNION ALL SELECT 'sale_details', (SELECT count(*) FROM sale_details),
-       (SELECT count(*) FROM line_verdict WHERE rule IS NULL),
-       (SELECT count(*) FROM line_verdict WHERE rule IS NOT NULL)"""
+       (SELECT count(*) FROM line_checked WHERE rule IS NULL),
+       (SELECT count(*) FROM line_checked WHERE rule IS NOT NULL)"""
 
 REQUIRED_FIELD_NULLS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "

@@ -26,7 +26,7 @@ def _snapshot_ctes(prefix: str, table: str, key: str, required: list[str],
     SELECT {col_list}, count(*) AS copies FROM {table} GROUP BY ALL),
 {prefix}_flagged AS (
     SELECT *, count(*) OVER (PARTITION BY {key}, snapshot_ts) AS variants FROM {prefix}_rows),
-{prefix}_verdict AS (
+{prefix}_checked AS (
     SELECT *, CASE WHEN {null_cond} THEN 'null_required'
                    WHEN {long_cond} THEN 'too_long'
                    WHEN variants > 1 THEN 'conflicting_duplicate' END AS rule
@@ -38,7 +38,7 @@ def _snapshot_ctes(prefix: str, table: str, key: str, required: list[str],
     SELECT u.{key}, {tracked_list}, u.snapshot_ts AS ts, l.prev_ts, l.next_ts,
         lag(u.snapshot_ts) OVER w AS prev_seen,
         {lag_cols}
-    FROM {prefix}_verdict u JOIN {prefix}_loads l ON u.snapshot_ts = l.ts
+    FROM {prefix}_checked u JOIN {prefix}_loads l ON u.snapshot_ts = l.ts
     WHERE u.rule IS NULL
     WINDOW w AS (PARTITION BY u.{key} ORDER BY u.snapshot_ts)),
 {prefix}_runs AS (
@@ -79,7 +79,7 @@ hdr_current AS (
     SELECT id_sale, id_seller, id_customer, sale_date, total, recorded_at FROM (
         SELECT *, row_number() OVER (PARTITION BY id_sale ORDER BY recorded_at DESC) AS rn
         FROM {headers}) WHERE rn = 1),
-hdr_verdict AS (
+hdr_checked AS (
     SELECT h.*,
         h.id_customer IS NULL AS breaks_null_required,
         h.id_customer IS NOT NULL AND NOT EXISTS (
@@ -89,7 +89,7 @@ hdr_verdict AS (
             AS breaks_orphan_seller
     FROM hdr_current h),
 hdr_usable AS (
-    SELECT * FROM hdr_verdict
+    SELECT * FROM hdr_checked
     WHERE NOT (breaks_null_required OR breaks_orphan_customer OR breaks_orphan_seller)),
 line_rows AS (
     SELECT id_product, id_sale, quantity, unit_price, total_price, discount, count(*) AS copies
@@ -101,7 +101,7 @@ line_flagged AS (
         NOT EXISTS (SELECT 1 FROM {products} p WHERE p.id_product = r.id_product)
             AS breaks_orphan_product
     FROM line_rows r),
-line_verdict AS (
+line_checked AS (
     SELECT *, variants > 1 AS breaks_duplicate_key,
         CASE WHEN breaks_null_required THEN 'null_required'
              WHEN breaks_orphan_sale THEN 'orphan_sale'
@@ -111,7 +111,7 @@ line_verdict AS (
 lines_with_headers AS (
     SELECT l.id_sale, l.id_product, h.id_seller, h.id_customer, h.sale_date,
            l.quantity, l.unit_price, l.total_price, l.discount
-    FROM line_verdict l JOIN hdr_usable h ON l.id_sale = h.id_sale
+    FROM line_checked l JOIN hdr_usable h ON l.id_sale = h.id_sale
     WHERE l.rule IS NULL),
 fact_wide AS (
     SELECT x.*, s.seller_key, s.seller_name, c.customer_key, c.customer_name, c.customer_state,

@@ -133,6 +133,7 @@ def test_load_table_fails_fast_on_bad_text(spark, scratch):
 
     from starmart.sources.tables import load_table
     path = f"{scratch}/bad.csv"
+    # deliberately malformed rows, made up for the test
     with open(path, "w") as fh:
         fh.write("1,ok\nnot-a-number,bad\n")
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])

@@ -26,6 +26,7 @@ SCHEMA = ("id_customer bigint, customer_name string, customer_state string, "
 
 
 def snapshots(spark):
+    # made-up customers for the test
     rows = [
         (1, "Ana", "SP", "F", "Silver", T0), (2, "Bia", "RJ", "F", "Silver", T0),
         (3, "Caio", "SP", "M", "Gold", T0),
