@@ -372,9 +372,10 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per feed and rule; violating rows go to quarantine."""
     feeds = _feeds(spark, source_dir)
     folder = job_folder(spark, "source_validation")
-    for table, rows in V.quarantine_rows(feeds).items():
+    classified = V.materialized_classification(feeds)
+    for table, rows in V.quarantine_rows(classified).items():
         replace_table(rows, f"{folder}/quarantine/{table}")
-    return V.rule_violations(feeds)
+    return V.rule_violations(classified)
 
 
 def load_operational_sources(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from starmart.operators import checks as K
 from starmart.operators.scd2 import Scd2Spec
 from starmart.plans import quality as Q
 from starmart.plans.warehouse import Dimensions
-from starmart.sources.feeds import OPERATIONAL_FEEDS, SalesFeeds
-from starmart.sources.tables import replace_table
+from starmart.sources.feeds import FEED_SCHEMAS, OPERATIONAL_FEEDS, SalesFeeds
+from starmart.sources.tables import materialize, replace_table
 
 SNAPSHOT_FEEDS = ("customer_snapshots", "product_catalog", "seller_roster")
 PRIMARY_KEYS = {
@@ -28,19 +28,6 @@ PRIMARY_KEYS = {
 SNAPSHOT_RULE_NAMES = ("null_required", "too_long", "conflicting_duplicate")
 
 
-def customer_quarantine(customers: DataFrame) -> DataFrame:
-    """Distinct customer snapshot rows the dimension load rejects, with
-    their raw copies and the first rule they break."""
-    v = Q.classify_snapshot_rows(customers, Q.CUSTOMER_RULES)
-    return v.where(F.col("rule").isNotNull()).select(*customers.columns, "copies", "rule")
-
-
-def line_quarantine(feeds: SalesFeeds) -> DataFrame:
-    """Distinct sale lines the fact build rejects, with copies and rule."""
-    v = Q.classify_lines(feeds.details, feeds.headers, feeds.products)
-    return v.where(F.col("rule").isNotNull()).select(*feeds.details.columns, "copies", "rule")
-
-
 def _snapshot_flags(raw: DataFrame, rules: Q.SnapshotRules) -> DataFrame:
     v = Q.classify_snapshot_rows(raw, rules)
     return v.select("*", rules.null_required().alias("breaks_null_required"),
@@ -48,6 +35,30 @@ def _snapshot_flags(raw: DataFrame, rules: Q.SnapshotRules) -> DataFrame:
                     (F.col("variants") > 1).alias("breaks_conflicting_duplicate"))
 
 
+RULES_BY_FEED = {
+    "customer_snapshots": SNAPSHOT_RULE_NAMES,
+    "product_catalog": SNAPSHOT_RULE_NAMES,
+    "seller_roster": SNAPSHOT_RULE_NAMES,
+    "sale_headers": Q.HEADER_RULES,
+    "sale_details": Q.LINE_RULES,
+}
+
+
+def classify_feeds(feeds: SalesFeeds) -> dict[str, DataFrame]:
+    """Every distinct row of each feed (current versions for headers) with
+    one ``breaks_<rule>`` flag per rule and ``rule``, the first it breaks
+    (NULL for a usable row). Jobs that need several views of the result
+    (counts, quarantine, loaded rows) materialize this once."""
+    out = {t: _snapshot_flags(feeds.by_name()[t], Q.SNAPSHOT_RULES[t]) for t in SNAPSHOT_FEEDS}
+    out["sale_headers"] = Q.classify_headers(feeds.headers, feeds.customers, feeds.sellers)
+    out["sale_details"] = Q.classify_lines(feeds.details, feeds.headers, feeds.products)
+    return out
+
+
+def materialized_classification(feeds: SalesFeeds) -> dict[str, DataFrame]:
+    return {t: materialize(df, f"classified-{t}") for t, df in classify_feeds(feeds).items()}
+
+
 def _rule_counts(flags: DataFrame, table: str, rules) -> DataFrame:
     one = flags.agg(*[F.count_if(F.col(f"breaks_{r}")).alias(r) for r in rules])
     structs = [F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
@@ -55,56 +66,58 @@ def _rule_counts(flags: DataFrame, table: str, rules) -> DataFrame:
     return one.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
-def rule_violations(feeds: SalesFeeds) -> DataFrame:
+def rule_violations(classified: dict[str, DataFrame]) -> DataFrame:
     """Violating rows per table and rule (a row may break several rules),
     after exact repeats collapse; headers are the current versions. Only
     rules with at least one violation are listed."""
-    parts = []
-    for table in SNAPSHOT_FEEDS:
-        raw = feeds.by_name()[table]
-        parts.append(_rule_counts(_snapshot_flags(raw, Q.SNAPSHOT_RULES[table]), table,
-                                  SNAPSHOT_RULE_NAMES))
-    parts.append(_rule_counts(Q.classify_headers(feeds.headers, feeds.customers, feeds.sellers),
-                              "sale_headers", Q.HEADER_RULES))
-    parts.append(_rule_counts(Q.classify_lines(feeds.details, feeds.headers, feeds.products),
-                              "sale_details", Q.LINE_RULES))
+    parts = [_rule_counts(classified[t], t, RULES_BY_FEED[t]) for t in OPERATIONAL_FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("violations") > 0)
 
 
-def quarantine_rows(feeds: SalesFeeds) -> dict[str, DataFrame]:
-    """Rejected rows of each feed with the first rule they break."""
+def quarantine_rows(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rejected rows of each feed with the first rule they break (and the
+    number of raw copies, for feeds whose repeats collapse)."""
     out = {}
-    for table in SNAPSHOT_FEEDS:
-        raw = feeds.by_name()[table]
-        v = Q.classify_snapshot_rows(raw, Q.SNAPSHOT_RULES[table])
-        out[table] = v.where(F.col("rule").isNotNull()).select(*raw.columns, "copies", "rule")
-    hv = Q.classify_headers(feeds.headers, feeds.customers, feeds.sellers)
-    out["sale_headers"] = hv.where(F.col("rule").isNotNull()).select(*feeds.headers.columns, "rule")
-    out["sale_details"] = line_quarantine(feeds)
+    for table in OPERATIONAL_FEEDS:
+        cols = list(FEED_SCHEMAS[table].names)
+        extra = [] if table == "sale_headers" else ["copies"]
+        out[table] = classified[table].where(F.col("rule").isNotNull()) \
+            .select(*cols, *extra, "rule")
     return out
 
 
-def operational_tables(feeds: SalesFeeds) -> dict[str, DataFrame]:
+def operational_tables(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The typed operational tables: usable snapshot rows (one per key and
     snapshot), usable current headers and usable lines."""
-    out = {}
-    for table in SNAPSHOT_FEEDS:
-        out[table] = Q.usable_snapshot_rows(feeds.by_name()[table], Q.SNAPSHOT_RULES[table])
-    out["sale_headers"] = Q.usable_headers(feeds.headers, feeds.customers, feeds.sellers)
-    out["sale_details"] = Q.usable_lines(feeds.details, feeds.headers, feeds.products)
-    return out
+    return {t: classified[t].where(F.col("rule").isNull()).select(*FEED_SCHEMAS[t].names)
+            for t in OPERATIONAL_FEEDS}
+
+
+def customer_quarantine(customers: DataFrame) -> DataFrame:
+    """Distinct customer snapshot rows the dimension load rejects, with
+    their raw copies and the first rule they break."""
+    v = Q.classify_snapshot_rows(customers, Q.CUSTOMER_RULES)
+    return v.where(F.col("rule").isNotNull()).select(*customers.columns, "copies", "rule")
+
+
+def line_quarantine(feeds: SalesFeeds) -> DataFrame:
+    """Distinct sale lines the fact build rejects, with copies and rule."""
+    v = Q.classify_lines(feeds.details, feeds.headers, feeds.products)
+    return v.where(F.col("rule").isNotNull()).select(*feeds.details.columns, "copies", "rule")
 
 
 def load_operational(feeds: SalesFeeds, target_dir: str) -> DataFrame:
     """Write the five typed operational tables and their quarantine tables
-    under ``target_dir`` and report rows read, loaded and rejected."""
+    under ``target_dir`` and report rows read, loaded and rejected. Each
+    feed is classified once; both tables are cut from that result."""
+    classified = materialized_classification(feeds)
     loaded = {t: replace_table(df, f"{target_dir}/operational/{t}")
-              for t, df in operational_tables(feeds).items()}
+              for t, df in operational_tables(classified).items()}
     rejected = {t: replace_table(df, f"{target_dir}/quarantine/{t}")
-                for t, df in quarantine_rows(feeds).items()}
+                for t, df in quarantine_rows(classified).items()}
     spark = feeds.customers.sparkSession
     rows = []
     for table in OPERATIONAL_FEEDS:
