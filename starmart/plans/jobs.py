@@ -85,18 +85,22 @@ def kpi_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def measure_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cube measure Quantity: units sold per calendar year."""
     return R.measure_quantity(_star(spark, source_dir))
 
 
 def measure_total_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cube measure Total Price: gross revenue per customer status at the sale."""
     return R.measure_total_price(_star(spark, source_dir))
 
 
 def measure_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cube measure Discount: discount amount per year and quarter."""
     return R.measure_discount(_star(spark, source_dir))
 
 
 def measure_fact_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cube fact count: fact lines per product-name member."""
     return R.measure_fact_count(_star(spark, source_dir))
 
 
@@ -106,14 +110,17 @@ def cube_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four measures at all, year, quarter, month and day levels."""
     return R.time_rollup(_star(spark, source_dir))
 
 
 def geographic_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four measures at all, state and (state, customer name) levels."""
     return R.geographic_rollup(_star(spark, source_dir))
 
 
 def cube_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four measures for every time level crossed with every geography level."""
     return R.cube_aggregate(_star(spark, source_dir))
 
 
@@ -128,36 +135,44 @@ def cube_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The KPI rows in month order with an explicit position."""
     return R.kpi_ordered(_kpi(spark, source_dir))
 
 
 def revenue_ranked_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All geographic rollup cells ranked by revenue, ignoring level."""
     return R.revenue_ranked_cells(_star(spark, source_dir))
 
 
 def top_n_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten calendar months with the highest gross revenue."""
     return R.top_month_cells(_star(spark, source_dir), 10)
 
 
 def discount_percent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact with its discount as a percentage of the gross line value."""
     return R.discount_percent(W.fact_sales(_feeds(spark, source_dir)))
 
 
 def location_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A place label for each current customer's state, for map visuals."""
     feeds = _feeds(spark, source_dir)
     current = W.customer_dimension(feeds.customers).where("validity_end_date IS NULL")
     return R.location_map(current, feeds.states)
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross revenue and fact count per customer state at the sale."""
     return R.revenue_by(_star(spark, source_dir), "customer_state")
 
 
 def revenue_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross revenue and fact count per customer status at the sale."""
     return R.revenue_by(_star(spark, source_dir), "customer_status")
 
 
 def revenue_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross revenue and fact count per customer gender at the sale."""
     return R.revenue_by(_star(spark, source_dir), "customer_gender")
 
 
@@ -172,51 +187,63 @@ def _ranking(spark, source_dir, entity: str, by: str, ascending: bool) -> DataFr
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five customers with the most gross revenue."""
     return _ranking(spark, source_dir, "customer", "revenue", False)
 
 
 def top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five sellers with the most gross revenue."""
     return _ranking(spark, source_dir, "seller", "revenue", False)
 
 
 def worst_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five sellers with the least gross revenue."""
     return _ranking(spark, source_dir, "seller", "revenue", True)
 
 
 def best_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products with the most units sold."""
     return _ranking(spark, source_dir, "product", "quantity", False)
 
 
 def least_sold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products with the fewest units sold, among those that sold."""
     return _ranking(spark, source_dir, "product", "quantity", True) \
         .select("position", "id_product", "name", "quantity", "revenue")
 
 
 def seller_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per seller beside its previous calendar month."""
     return R.seller_monthly_trend(_star(spark, source_dir))
 
 
 def product_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discount amount and rate (a ratio of sums) per product."""
     return R.product_discounts(_star(spark, source_dir))
 
 
 def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value, units, discount and distinct sales per calendar month."""
     return R.sales_trend(_star(spark, source_dir))
 
 
 def kpi_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue against target per month: gap, ratio and whether it was met."""
     return R.kpi_attainment(_kpi(spark, source_dir))
 
 
 def product_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product name and calendar month."""
     return R.product_monthly_revenue(_star(spark, source_dir))
 
 
 def seller_by_customer_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per seller and customer status at the sale."""
     return R.seller_by_customer_status(_star(spark, source_dir))
 
 
 def geographic_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct customers per state and customer name."""
     return R.geographic_distribution(_star(spark, source_dir))
 
 
@@ -247,18 +274,22 @@ def customer_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_expired_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer versions closed because the key left the snapshots."""
     return H.expired_versions(_customer_dim(spark, source_dir))
 
 
 def customer_closed_changed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer versions closed by a change, with the changed columns."""
     return H.closed_changed(_customer_dim(spark, source_dir))
 
 
 def customer_new_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer version with why it was opened."""
     return H.new_versions(_customer_dim(spark, source_dir))
 
 
 def current_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open customer versions after the last load."""
     return H.current_customers(_customer_dim(spark, source_dir))
 
 
@@ -273,10 +304,12 @@ def customer_dim_load_step(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of customers 1 to 5."""
     return A.customer_history(_customer_dim(spark, source_dir), *CUSTOMER_AUDIT_RANGE)
 
 
 def fact_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts of customers 1 to 5 beside the version each points to."""
     feeds = _feeds(spark, source_dir)
     return A.fact_versions(feeds, W.build_dimensions(feeds), *CUSTOMER_AUDIT_RANGE) \
         .select(*A.AUDIT_COLUMNS)
@@ -290,6 +323,7 @@ def monthly_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts of customers 1 to 5 with their version and calendar date."""
     feeds = _feeds(spark, source_dir)
     return A.audit_trail(feeds, W.build_dimensions(feeds), W.build_calendar(spark),
                          *CUSTOMER_AUDIT_RANGE)
@@ -311,31 +345,37 @@ def current_sale_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A dense sequence number per sale in entry order."""
     return S.sale_sequence(_feeds(spark, source_dir).headers)
 
 
 def sale_lines_with_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable lines beside their usable current header."""
     return W.sale_lines_with_headers(_feeds(spark, source_dir)).select(
         "id_sale", "id_product", "id_seller", "id_customer", "sale_date", "quantity",
         "unit_price", "total_price", "discount")
 
 
 def sale_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar key and period of each current sale."""
     return S.sale_time_keys(Q.current_headers(_feeds(spark, source_dir).headers))
 
 
 def customer_versions_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer version valid at each sale, or NULL."""
     feeds = _feeds(spark, source_dir)
     return S.customer_versions_at_sale(Q.current_headers(feeds.headers),
                                        W.customer_dimension(feeds.customers))
 
 
 def unmatched_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usable lines that give no fact, with the dimension that had no version."""
     feeds = _feeds(spark, source_dir)
     return S.unmatched_lines(W.sale_lines_with_headers(feeds), W.build_dimensions(feeds))
 
 
 def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current sales whose header total differs from their lines."""
     feeds = _feeds(spark, source_dir)
     return S.header_line_reconciliation(feeds.headers, feeds.details)
 
@@ -385,22 +425,27 @@ def load_operational_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def required_field_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts for every column of the five operational feeds."""
     return V.required_field_nulls(_feeds(spark, source_dir))
 
 
 def duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated and conflicting primary keys per operational feed."""
     return V.duplicate_source_keys(_feeds(spark, source_dir))
 
 
 def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows and keys of the four feed relationships."""
     return V.orphan_foreign_keys(_feeds(spark, source_dir))
 
 
 def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values longer than the declared text widths."""
     return V.domain_violations(_feeds(spark, source_dir))
 
 
 def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts whose dimension or calendar key has no row."""
     feeds = _feeds(spark, source_dir)
     dims = W.build_dimensions(feeds)
     return V.star_key_check(W.fact_sales(feeds, dims), dims, W.build_calendar(spark))
@@ -413,6 +458,7 @@ def hierarchy_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def version_overlap_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inverted, overlapping and multiply-open versions per dimension."""
     dims = W.build_dimensions(_feeds(spark, source_dir))
     return V.version_overlap_check(dims, {"customer": W.CUSTOMER_DIM, "product": W.PRODUCT_DIM,
                                           "seller": W.SELLER_DIM})
@@ -451,11 +497,13 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str) -> DataF
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse load, reporting stored row counts per table."""
     feeds = _feeds(spark, source_dir)
     return M.refresh_warehouse(feeds, M.WarehouseLayout(job_folder(spark, "warehouse_refresh")))
 
 
 def cube_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cube cells stored partitioned by grain and read back."""
     folder = job_folder(spark, "cube_materialize")
     return M.materialize_cube(_star(spark, source_dir), f"{folder}/cube_cells")
 
