@@ -92,3 +92,25 @@ def test_stream_batches_track_full_build_and_restart(spark, small_dir, scratch):
         run_fact_stream(feeds, dims, layout, source, checkpoint)
     full = W.fact_sales(feeds, dims)
     assert_same_rows(rows_of(M.read_facts(spark, layout.facts)), rows_of(full))
+
+
+def test_reports_from_the_stored_warehouse(spark, small_dir, scratch):
+    feeds = read_sales_feeds(spark, small_dir)
+    layout = M.WarehouseLayout(scratch)
+    counts = {r.table_name: r.row_count for r in M.refresh_warehouse(feeds, layout).collect()}
+    star = M.stored_star(spark, layout)
+    assert star.count() == counts["fact_sales"]
+    assert_same_rows(rows_of(star), rows_of(W.star_rows(feeds)))
+    again = {r.table_name: r.row_count for r in M.refresh_warehouse(feeds, layout).collect()}
+    assert again == counts
+
+
+def test_cube_grains_are_stored_apart(spark, small_dir, scratch):
+    star = W.star_rows(read_sales_feeds(spark, small_dir))
+    path = f"{scratch}/cube"
+    stored = M.materialize_cube(star, path)
+    grand = M.read_cube_grain(spark, path, 63).collect()
+    assert len(grand) == 1 and grand[0].fact_count == star.count()
+    assert M.read_cube_grain(spark, path, 15).count() == \
+        stored.where("grouping_id = 15").count()
+    assert len(glob.glob(f"{path}/grouping_id=*")) == 15
