@@ -26,7 +26,8 @@ def change_feed(dim: DataFrame) -> DataFrame:
 
 
 def expired_versions(dim: DataFrame) -> DataFrame:
-    """Versions closed because their key vanished from a later snapshot."""
+    """Versions closed by a load in which their key has no usable row: the
+    key was deleted, or all its rows in that load were rejected."""
     lineage = version_lineage(dim, CUSTOMER_DIM)
     return lineage.where(F.col("close_reason") == "expired").select(
         "customer_key", "id_customer", "validity_start_date", "validity_end_date")
