@@ -45,10 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only
-    when the session names none (local tests)."""
+    """Return the session's checkpoint folder.
+
+    On a cluster it must be configured (shared storage that every executor
+    and a restarted driver can reach). Only a local-mode session without
+    one gets a private folder, as tests need.
+    """
     root = checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder; jobs store their "
+                             "tables and intermediate results there")
         root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root
