@@ -81,3 +81,12 @@ def test_lines_without_a_version_name_the_customer(spark, feeds_dir):
 def test_location_labels_match_codes_exactly(spark, feeds_dir):
     labels = {r.id_customer: r.location for r in jobs.location_map(spark, feeds_dir).collect()}
     assert labels == {1: "Sao Paulo, Brazil", 2: "Rio, Brazil", 3: None, 4: None}
+
+
+def test_command_line_runs_a_job(spark, feeds_dir, tmp_path, capsys):
+    from starmart.__main__ import main
+    assert main(["--list"]) == 0
+    assert "kpi_build" in capsys.readouterr().out
+    out = str(tmp_path / "kpi")
+    assert main(["kpi_build", feeds_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 3
