@@ -12,7 +12,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.operators.scd2 import (load_schedule, merge_snapshot, replay_snapshots,
+from starmart.operators.scd2 import (expire_missing, load_schedule, merge_actions,
+                                     merge_snapshot, replay_snapshots,
                                      version_lineage)
 from starmart.plans import history as H
 from starmart.plans.quality import CUSTOMER_RULES, usable_snapshot_rows
@@ -146,3 +147,19 @@ def test_keys_do_not_depend_on_partitioning(spark, partitions):
         assert _short(replay_snapshots(usable, load_schedule(raw), CUSTOMER_DIM)) == EXPECTED
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_expire_missing_closes_only_vanished_keys(spark):
+    dim = customer_dimension(snapshots(spark).where(F.col("snapshot_ts") == T0))
+    source = snapshots(spark).where(F.col("snapshot_ts") == T1)
+    closed = {r.id_customer: r.validity_end_date
+              for r in expire_missing(dim, source, CUSTOMER_DIM, T1).collect()}
+    assert closed == {1: None, 2: T1, 3: None}
+
+
+def test_merge_actions_name_inserts_and_updates(spark):
+    dim = customer_dimension(snapshots(spark).where(F.col("snapshot_ts") == T0))
+    source = usable_snapshot_rows(snapshots(spark).where(F.col("snapshot_ts") == T1),
+                                  CUSTOMER_RULES)
+    actions = {r.id_customer: r.action for r in merge_actions(dim, source, CUSTOMER_DIM).collect()}
+    assert actions == {1: "UPDATE", 4: "INSERT"}
