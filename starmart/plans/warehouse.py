@@ -115,10 +115,12 @@ def _sale_key():
 
 
 def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None = None,
-              attributes: bool = False, headers: DataFrame | None = None) -> DataFrame:
+              attributes: bool = False, headers: DataFrame | None = None,
+              lines: DataFrame | None = None) -> DataFrame:
     """Facts with keys, metrics, period and (optionally) the attributes of
     the versions they point to. ``headers`` overrides the current headers
-    (streaming loads and audits pass a subset).
+    (streaming loads and audits pass a subset); ``lines`` overrides the
+    prepared lines of ``fact_lines`` (a stream prepares them once).
 
     A header whose customer or seller occurs in no snapshot has no version
     to join, and a line whose product is in no catalog snapshot has none
@@ -136,7 +138,9 @@ def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None
     sales = headers.select("id_sale", "id_seller", "id_customer", "sale_date")
     sales = point_in_time_join(sales, dims.seller, "id_seller", "sale_date", seller_take)
     sales = point_in_time_join(sales, dims.customer, "id_customer", "sale_date", customer_take)
-    rows = fact_lines(feeds.details).join(sales, "id_sale", "inner")
+    if lines is None:
+        lines = fact_lines(feeds.details)
+    rows = lines.join(sales, "id_sale", "inner")
     rows = point_in_time_join(rows, dims.product, "id_product", "sale_date", product_take)
     sale_day = F.to_date("sale_date")
     rows = rows.withColumn("time_key", calendar_key(sale_day)).where(F.col("time_key").isNotNull())
