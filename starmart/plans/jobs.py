@@ -36,18 +36,27 @@ def calendar_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All customer snapshots replayed into a type-2 customer dimension."""
-    return W.customer_dimension(_feeds(spark, source_dir).customers)
+    """All customer snapshots replayed into a type-2 customer dimension,
+    stored as the dimension table and read back."""
+    folder = job_folder(spark, "customer_dim_history")
+    return replace_table(W.customer_dimension(_feeds(spark, source_dir).customers),
+                         f"{folder}/dim_customer")
 
 
 def product_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All catalog snapshots replayed into a type-2 product dimension."""
-    return W.product_dimension(_feeds(spark, source_dir).products)
+    """All catalog snapshots replayed into a type-2 product dimension,
+    stored and read back."""
+    folder = job_folder(spark, "product_dim_history")
+    return replace_table(W.product_dimension(_feeds(spark, source_dir).products),
+                         f"{folder}/dim_product")
 
 
 def seller_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All roster snapshots replayed into a type-2 seller dimension."""
-    return W.seller_dimension(_feeds(spark, source_dir).sellers)
+    """All roster snapshots replayed into a type-2 seller dimension, stored
+    and read back."""
+    folder = job_folder(spark, "seller_dim_history")
+    return replace_table(W.seller_dimension(_feeds(spark, source_dir).sellers),
+                         f"{folder}/dim_seller")
 
 
 def star_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,9 +65,11 @@ def star_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gross revenue per month of the year beside the month's target."""
+    """Gross revenue per month of the year beside the month's target,
+    replacing the stored kpi table; returns the stored rows."""
     feeds = _feeds(spark, source_dir)
-    return W.build_kpi(W.star_rows(feeds), feeds.targets)
+    folder = job_folder(spark, "kpi_build")
+    return replace_table(W.build_kpi(W.star_rows(feeds), feeds.targets), f"{folder}/kpi")
 
 
 # ---- report, cube and KPI datasets --------------------------------------------------
