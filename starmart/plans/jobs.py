@@ -399,8 +399,10 @@ def sales_in_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods before 2018-01-01 that received versions recorded in the
-    first half of 2018."""
-    return S.late_arrivals(_feeds(spark, source_dir).headers, PREVIOUS_CUTOFF, NEW_CUTOFF)
+    first half of 2018; those periods of a fact table stored as of
+    2018-01-01 are reloaded."""
+    layout = M.WarehouseLayout(job_folder(spark, "late_arrival_reload"))
+    return M.reload_late_periods(_feeds(spark, source_dir), layout, PREVIOUS_CUTOFF, NEW_CUTOFF)
 
 
 # ---- checks and quarantine -----------------------------------------------------------------

@@ -114,3 +114,18 @@ def test_cube_grains_are_stored_apart(spark, small_dir, scratch):
     assert M.read_cube_grain(spark, path, 15).count() == \
         stored.where("grouping_id = 15").count()
     assert len(glob.glob(f"{path}/grouping_id=*")) == 15
+
+
+def test_late_periods_are_reloaded_with_the_late_rows(spark, small_dir, scratch):
+    import datetime as dt
+    feeds = read_sales_feeds(spark, small_dir)
+    cut_w, cut_t = dt.datetime(2018, 1, 1), dt.datetime(2018, 7, 1)
+    layout = M.WarehouseLayout(scratch)
+    late = M.reload_late_periods(feeds, layout, cut_w, cut_t)
+    periods = [r.sale_period for r in late.collect()]
+    assert periods and all(p < 201801 for p in periods)
+    stored = M.read_facts(spark, layout.facts).where(F.col("sale_period").isin(periods))
+    new = M.feeds_as_of(feeds, cut_t, cut_t)
+    expected = W.fact_sales(new, M.apply_new_snapshots(
+        W.build_dimensions(M.feeds_as_of(feeds, cut_w, cut_w)), new, cut_w, cut_t), periods)
+    assert_same_rows(rows_of(stored), rows_of(expected))

@@ -139,3 +139,19 @@ def test_load_table_fails_fast_on_bad_text(spark, scratch):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
     with pytest.raises(Exception):
         load_table(spark, path, schema, "csv").collect()
+
+
+def test_current_sales_merge_is_order_free_and_idempotent(spark):
+    from starmart.plans.sales import merge_current
+    t = [dt.datetime(2020, 1, d) for d in range(1, 5)]
+    schema = ("id_sale bigint, id_seller bigint, id_customer bigint, sale_date timestamp_ntz, "
+              "total decimal(10,2), recorded_at timestamp_ntz")
+    rows = [(1, 1, 1, t[0], None, t[0]), (1, 1, 2, t[0], None, t[2]), (2, 1, None, t[1], None, t[1]),
+            (1, 1, 3, t[1], None, t[1]), (2, 1, 5, t[1], None, t[3]), (2, 1, 5, t[1], None, t[3])]
+    full = sorted(map(tuple, merge_current(None, spark.createDataFrame(rows, schema)).collect()))
+    first, second = spark.createDataFrame(rows[3:], schema), spark.createDataFrame(rows[:3], schema)
+    stored = merge_current(None, first)
+    merged = merge_current(stored, second)
+    again = merge_current(merged, second)
+    assert sorted(map(tuple, merged.collect())) == full == sorted(map(tuple, again.collect()))
+    assert [r[2] for r in full] == [2, 5]
