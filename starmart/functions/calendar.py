@@ -16,6 +16,19 @@ CALENDAR_START = dt.date(1970, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 
 
+def ntz(ts: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal of the given wall-clock time.
+
+    Built from text, so no time zone takes part: a naive Python datetime
+    passed to ``lit`` would become a zoned timestamp interpreted in the
+    Python process's zone, and comparing it with a zone-less column would
+    shift by the difference to the session's zone.
+    """
+    if not isinstance(ts, dt.datetime):
+        ts = dt.datetime(ts.year, ts.month, ts.day)
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def to_date_col(ts: Column | str) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
@@ -74,7 +87,7 @@ def in_periods(ts: Column | str, periods) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     cond = F.lit(False)
     for p in sorted(set(periods)):
-        cond = cond | ((c >= F.lit(period_start(p))) & (c < F.lit(period_end(p))))
+        cond = cond | ((c >= ntz(period_start(p))) & (c < ntz(period_end(p))))
     return cond
 
 
@@ -91,7 +104,7 @@ def add_milliseconds(ts: Column, n: int) -> Column:
 def load_timestamp(ts: dt.datetime | None = None) -> Column:
     """The effective time of a load: the given instant, or the session's
     local time evaluated once per query."""
-    return F.lit(ts).cast("timestamp_ntz") if ts is not None else F.localtimestamp()
+    return ntz(ts) if ts is not None else F.localtimestamp()
 
 
 def member_caption(col: Column | str) -> Column:

@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import ntz
 from starmart.functions.compare import any_changed
 from starmart.operators.keys import dense_sequence
 
@@ -112,7 +113,7 @@ def merge_snapshot(dim: DataFrame, source: DataFrame, spec: Scd2Spec,
     business key. Re-applying the same snapshot changes nothing.
     """
     bk, sk, tracked = spec.business_key, spec.surrogate_key, list(spec.tracked)
-    eff = F.lit(effective_ts).cast("timestamp_ntz")
+    eff = ntz(effective_ts)
     current = dim.where(F.col(spec.end_col).isNull()).alias("t")
     closed = dim.where(F.col(spec.end_col).isNotNull())
     incoming = source.select(bk, *tracked).alias("s")
@@ -196,5 +197,5 @@ def expire_missing(dim: DataFrame, source: DataFrame, spec: Scd2Spec,
         source.select(bk).distinct(), bk, "left_anti").withColumn("_gone", F.lit(True))
     marked = dim.join(gone, bk, "left")
     end = F.when(F.col(spec.end_col).isNull() & F.col("_gone"),
-                 F.lit(effective_ts).cast("timestamp_ntz")).otherwise(F.col(spec.end_col))
+                 ntz(effective_ts)).otherwise(F.col(spec.end_col))
     return marked.withColumn(spec.end_col, end).select(*spec.columns)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import ntz
 from starmart.operators.scd2 import load_schedule, merge_snapshot, replay_snapshots, version_lineage
 from starmart.plans.quality import CUSTOMER_RULES, usable_snapshot_rows
 from starmart.plans.warehouse import CUSTOMER_DIM
@@ -56,14 +57,14 @@ def current_customers(dim: DataFrame) -> DataFrame:
 
 def history_until(customers: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """The dimension replayed from the snapshots taken up to ``cutoff``."""
-    raw = customers.where(F.col("snapshot_ts") <= F.lit(cutoff))
+    raw = customers.where(F.col("snapshot_ts") <= ntz(cutoff))
     return replay_snapshots(usable_snapshot_rows(raw, CUSTOMER_RULES), load_schedule(raw),
                             CUSTOMER_DIM)
 
 
 def snapshot_at(customers: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Usable rows of the snapshot taken at ``load_ts``."""
-    raw = customers.where(F.col("snapshot_ts") == F.lit(load_ts))
+    raw = customers.where(F.col("snapshot_ts") == ntz(load_ts))
     return usable_snapshot_rows(raw, CUSTOMER_RULES)
 
 

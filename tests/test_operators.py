@@ -155,3 +155,24 @@ def test_current_sales_merge_is_order_free_and_idempotent(spark):
     again = merge_current(merged, second)
     assert sorted(map(tuple, merged.collect())) == full == sorted(map(tuple, again.collect()))
     assert [r[2] for r in full] == [2, 5]
+
+
+def test_period_and_cutoff_filters_ignore_the_session_time_zone(spark):
+    from starmart.plans.sales import late_arrivals
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    rows = [(1, 1, 1, dt.datetime(2015, 12, 31, 22, 0), None, dt.datetime(2018, 1, 1)),
+            (2, 1, 1, dt.datetime(2016, 1, 1, 0, 0), None, dt.datetime(2017, 12, 31, 23, 0)),
+            (3, 1, 1, dt.datetime(2016, 3, 31, 23, 59, 59, 999999), None, dt.datetime(2018, 6, 30, 23))]
+    schema = ("id_sale bigint, id_seller bigint, id_customer bigint, sale_date timestamp_ntz, "
+              "total decimal(10,2), recorded_at timestamp_ntz")
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, schema)
+            in_q1 = sorted(r.id_sale for r in df.where(in_periods("sale_date", [201601, 201602, 201603])).collect())
+            assert in_q1 == [2, 3], zone
+            late = {r.sale_period: r.late_rows for r in late_arrivals(
+                df, dt.datetime(2018, 1, 1), dt.datetime(2018, 7, 1)).collect()}
+            assert late == {201512: 1, 201603: 1}, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
