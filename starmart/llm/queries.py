@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.chunked_bpe import encode_and_decode
 from starmart.llm.exact_dedup import copy_groups
+from starmart.llm.near_copies import near_copy_groups
 from starmart.llm.packing import pack_documents
 
 
@@ -36,3 +37,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy of its text that stays."""
     return copy_groups(_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return near_copy_groups(_table(spark, folder, "documents"), words=4, percent=85)
