@@ -14,6 +14,8 @@ from starmart.llm.chunked_bpe import encode_and_decode
 from starmart.llm.exact_dedup import copy_groups
 from starmart.llm.near_copies import near_copy_groups
 from starmart.llm.packing import pack_documents
+from starmart.llm.privacy import PATTERNS, personal_data
+from starmart.llm.quality import quality_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,27 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_copy_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = personal_data(_table(spark, folder, "documents"))
+
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def counted(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(counted, PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores, learnt from the labels of two thirds of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = _table(spark, folder, "labels").where(~held_out)
+    return quality_scores(_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
