@@ -73,17 +73,8 @@ def fit(texts: list[np.ndarray], good: np.ndarray) -> tuple[np.ndarray, float]:
     return weights[:-1] * ratio, float(weights[-1])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality") -> DataFrame:
-    """One row for each input row: its id and ``score``, 0 to 1, higher for
-    texts like those labelled 1.
-
-    ``labels`` has ids and labels, 0 or 1; give only those to learn from. Rows
-    without id or label are passed over, as are ids with contradicting labels.
-    Null and empty texts are scored by the bias alone. If one class has no
-    text, every score is 0.5. Repeated rows and null ids are scored like any
-    others; other columns are ignored.
-    """
+def _fitted(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str):
+    """A function that scores a column of texts, fitted on the labelled ones."""
     chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna().groupBy("id").agg(
         F.min("label").alias("label"), F.max("label").alias("highest")).where("label = highest").select(
         "id", "label").orderBy(F.xxhash64("id"), "id").limit(MAX_FIT_ROWS)
@@ -101,15 +92,48 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                         np.array(sample.column("label").to_pylist(), dtype=np.int64) == 1)
     shared = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, (weights, bias) = NgramReader(), shared.value
+    def score(reader: NgramReader, texts: pa.Array) -> np.ndarray:
+        margins, (weights, bias) = [], shared.value
+        for text in texts.cast(pa.binary()).to_pylist():
+            own = reader.read(text or b"")
+            margins.append(float(weights[own].sum(dtype=np.float64)) / np.sqrt(max(1, len(own))) + bias)
+        return 1 / (1 + np.exp(-np.clip(2 * np.array(margins), -500, 500)))
+
+    return score
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "quality") -> DataFrame:
+    """One row for each input row: its id and ``score``, 0 to 1, higher for
+    texts like those labelled 1.
+
+    ``labels`` has ids and labels, 0 or 1; give only those to learn from. Rows
+    without id or label are passed over, as are ids with contradicting labels.
+    Null and empty texts are scored by the bias alone. If one class has no
+    text, every score is 0.5. Repeated rows and null ids are scored like any
+    others; other columns are ignored.
+    """
+    score = _fitted(docs, labels, id_col, text_col, label_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = NgramReader()
         for batch in small_batches(batches, 0):
-            margins = []
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                own = reader.read(text)
-                margins.append(float(weights[own].sum(dtype=np.float64)) / np.sqrt(max(1, len(own))) + bias)
-            scores = 1 / (1 + np.exp(-np.clip(2 * np.array(margins), -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(scores)], names=[id_col, "score"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("text", "id").mapInArrow(score, f"`{id_col}` {kind}, score double")
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(score(reader, batch.column(0)))],
+                                             names=[id_col, "score"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(text_col, id_col).mapInArrow(run, f"`{id_col}` {kind}, score double")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_col: str = "doc_id",
+                   text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """The rows of ``docs``, all columns, that :func:`quality_scores` gives at
+    least the score ``least``."""
+    score, at = _fitted(docs, labels, id_col, text_col, label_col), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = NgramReader()
+        for batch in small_batches(batches, at):
+            yield batch.filter(pa.array(score(reader, batch.column(at)) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

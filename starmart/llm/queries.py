@@ -7,15 +7,23 @@ its operator's result over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.chunked_bpe import encode_and_decode
 from starmart.llm.exact_dedup import copy_groups
+from starmart.llm.license_scan import known_licenses, scan_licenses
 from starmart.llm.near_copies import near_copy_groups
+from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.packing import pack_documents
 from starmart.llm.privacy import PATTERNS, personal_data
 from starmart.llm.quality import quality_scores
+from starmart.llm.token_counts import tokens_by_line
+from starmart.llm.url_rules import judge_urls
+
+#: (host, path, verdict): which sites may be used.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,9 +70,37 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"))
 
 
+def _held_out() -> Column:
+    """A third of the ids, by checksum, whose labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "labels").where(~_held_out())
+
+
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores, learnt from the labels of two thirds of the ids."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labels = _table(spark, folder, "labels").where(~held_out)
-    return quality_scores(_table(spark, folder, "documents"), labels).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return quality_scores(_table(spark, folder, "documents"), training_labels(spark, folder)).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each line of each document, encoded as a whole."""
+    return tokens_by_line(_table(spark, folder, "documents"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict under the site rules."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are a licence text, and those with lines that name one."""
+    return scan_licenses(_table(spark, folder, "documents"), known_licenses(spark))
