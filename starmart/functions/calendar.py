@@ -1,8 +1,9 @@
 """Calendar arithmetic on Columns: date parts, calendar keys and periods.
 
-The calendar has one row per day from 1970-01-01 to 2030-12-31 and numbers
-days from 1. Because the key is a pure function of the date, facts compute
-it with ``datediff`` instead of joining the calendar.
+The stored calendar has one row per day from 1970-01-01 to 2030-12-31 and
+numbers days from 1. Because the key is a pure function of the date, facts
+compute it with ``datediff`` instead of joining the calendar, and sales on
+days that the calendar doesn't hold yet keep their facts.
 """
 
 from __future__ import annotations
@@ -33,12 +34,15 @@ def to_date_col(ts: Column | str) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def calendar_key(date_col: Column, start: dt.date = CALENDAR_START,
-                 end: dt.date = CALENDAR_END) -> Column:
-    """Calendar key of a date: days since ``start`` plus one; NULL outside
-    the calendar's range, like an inner join against it would drop."""
-    in_range = (date_col >= F.lit(start)) & (date_col <= F.lit(end))
-    return F.when(in_range, (F.datediff(date_col, F.lit(start)) + 1).cast("bigint"))
+def calendar_key(date_col: Column, start: dt.date = CALENDAR_START) -> Column:
+    """Calendar key of a date: days since ``start`` plus one. The count goes on
+    before and after the days that the stored calendar holds."""
+    return (F.datediff(date_col, F.lit(start)) + 1).cast("bigint")
+
+
+def date_of_key(key: Column, start: dt.date = CALENDAR_START) -> Column:
+    """The date that has this calendar key."""
+    return F.date_add(F.lit(start), (key - 1).cast("int"))
 
 
 def period_of(ts: Column | str) -> Column:

@@ -118,8 +118,8 @@ def interval_checks(dim: DataFrame, business_key: str, dimension: str,
         F.max(F.col("_overlaps").cast("int")).alias("_overlap"),
         F.count_if(F.col(end).isNull()).alias("_open"))
     return per_key.agg(
-        F.sum("_versions").cast("bigint").alias("versions"),
-        F.sum("_inverted").cast("bigint").alias("inverted_versions"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("versions"),
+        F.coalesce(F.sum("_inverted"), F.lit(0)).cast("bigint").alias("inverted_versions"),
         F.count_if(F.col("_overlap") == 1).alias("overlapping_keys"),
         F.count_if(F.col("_open") > 1).alias("multi_open_keys"),
     ).select(F.lit(dimension).alias("dimension"), "*")

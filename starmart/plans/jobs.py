@@ -527,5 +527,5 @@ def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds = _feeds(spark, source_dir)
     folder = job_folder(spark, "streaming_fact_load")
     layout = M.WarehouseLayout(folder)
-    return run_fact_stream(feeds, W.build_dimensions(feeds), layout, source_dir,
-                           f"{folder}/_checkpoint", file_pattern="sale_headers.parquet")
+    return run_fact_stream(feeds, W.build_dimensions(feeds), layout,
+                           f"{source_dir}/sale_headers.parquet*", f"{folder}/_checkpoint")

@@ -106,10 +106,9 @@ LINE_RULES = ("null_required", "orphan_sale", "orphan_product", "duplicate_key")
 
 def distinct_lines(details: DataFrame) -> DataFrame:
     """Distinct sale lines with ``copies`` and ``variants`` (distinct rows of
-    the same product and sale). Exact repeats collapse map-side before any
-    shuffle; the distinct rows are then partitioned once by sale, which the
-    variant count and the joins to headers reuse."""
-    rows = distinct_with_copies(details, "copies").repartition("id_sale")
+    the same product and sale). Lines are partitioned once, by sale, which
+    collapsing repeats, the variant count and the joins to headers reuse."""
+    rows = distinct_with_copies(details.repartition("id_sale"), "copies")
     return with_key_count(rows, ["id_sale", "id_product"], "variants")
 
 

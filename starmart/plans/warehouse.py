@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import (CALENDAR_END, CALENDAR_START, calendar_key, date_parts,
+from starmart.functions.calendar import (CALENDAR_END, CALENDAR_START, calendar_key, date_of_key, date_parts,
                                          in_periods, period_of)
 from starmart.operators.scd2 import Scd2Spec, load_schedule, replay_snapshots
 from starmart.operators.temporal import point_in_time_join
@@ -143,7 +143,7 @@ def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None
     rows = lines.join(sales, "id_sale", "inner")
     rows = point_in_time_join(rows, dims.product, "id_product", "sale_date", product_take)
     sale_day = F.to_date("sale_date")
-    rows = rows.withColumn("time_key", calendar_key(sale_day)).where(F.col("time_key").isNotNull())
+    rows = rows.withColumn("time_key", calendar_key(sale_day))
     rows = rows.withColumn("sale_period", period_of(sale_day)).withColumn("sale_key", _sale_key())
     if attributes:
         parts = date_parts(sale_day)
@@ -166,16 +166,17 @@ def star_rows(feeds: SalesFeeds, dims: Dimensions | None = None) -> DataFrame:
     return fact_rows(feeds, dims, attributes=True).select(*STAR_COLUMNS)
 
 
-def star_join(fact: DataFrame, dims: Dimensions, calendar: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach dimensions to stored facts by surrogate key (for facts that
     were written earlier). Same rows and columns as ``star_rows``."""
     seller = dims.seller.select("seller_key", "id_seller", "seller_name")
     customer = dims.customer.select("customer_key", "id_customer", *CUSTOMER_DIM.tracked)
     product = dims.product.select("product_key", "id_product", "product_name")
-    cal = calendar.select("time_key", "time_date", "time_year", "time_quarter", "time_month",
-                          "time_day")
+    day = date_of_key(F.col("time_key"))
+    parts = date_parts(day)
     return (fact.join(seller, "seller_key").join(customer, "customer_key")
-            .join(product, "product_key").join(F.broadcast(cal), "time_key")
+            .join(product, "product_key").withColumn("time_date", day)
+            .withColumns({k: parts[k] for k in ("time_year", "time_quarter", "time_month", "time_day")})
             .select(*STAR_COLUMNS))
 
 

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.plans import jobs
 from starmart.plans import maintenance as M
 from starmart.plans import warehouse as W
 from starmart.sources.feeds import read_sales_feeds
@@ -129,3 +130,32 @@ def test_late_periods_are_reloaded_with_the_late_rows(spark, small_dir, scratch)
     expected = W.fact_sales(new, M.apply_new_snapshots(
         W.build_dimensions(M.feeds_as_of(feeds, cut_w, cut_w)), new, cut_w, cut_t), periods)
     assert_same_rows(rows_of(stored), rows_of(expected))
+    periods_of_sale = M.read_facts(spark, layout.facts).groupBy("id_sale").agg(
+        F.count_distinct("sale_period").alias("n"))
+    assert periods_of_sale.where("n > 1").count() == 0  # a corrected sale left its old month
+
+
+def test_stream_reads_a_feed_of_several_files(spark, small_dir, scratch):
+    source = f"{scratch}/feeds"
+    os.makedirs(source)
+    for path in glob.glob(f"{small_dir}/*.parquet"):
+        if not path.endswith("sale_headers.parquet"):
+            os.symlink(path, f"{source}/{os.path.basename(path)}")
+    spark.read.parquet(f"{small_dir}/sale_headers.parquet").repartition(3).write.parquet(
+        f"{source}/sale_headers.parquet")
+    streamed = jobs.streaming_fact_load(spark, source)
+    feeds = read_sales_feeds(spark, small_dir)
+    assert_same_rows(rows_of(streamed), rows_of(W.fact_sales(feeds)))
+
+
+def test_sales_after_the_calendar_keep_their_facts(spark, small_dir):
+    feeds = read_sales_feeds(spark, small_dir)
+    dims = W.build_dimensions(feeds)
+    moved = W.fact_sales(feeds, dims).where("sale_period = 201811").first().id_sale
+    later = feeds.headers.withColumn("sale_date", F.when(
+        F.col("id_sale") == moved, F.lit("2031-01-05 10:00:00").cast("timestamp_ntz")).otherwise(F.col("sale_date")))
+    feeds = replace(feeds, headers=later)
+    facts = W.fact_sales(feeds, dims)
+    assert facts.where(f"id_sale = {moved} AND sale_period = 203101").count() > 0
+    star = W.star_join(facts, dims).where(f"id_sale = {moved}").collect()
+    assert star and all(str(r.time_date) == "2031-01-05" and r.time_year == 2031 for r in star)

@@ -65,8 +65,8 @@ def test_calendar_key_matches_calendar_join(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "i int, ts timestamp_ntz")
     joined = {r.i: r.time_key for r in lookup_time_key(df, build_calendar(spark), "ts").collect()}
     computed = {r.i: r.k for r in df.select("i", calendar_key(F.to_date("ts")).alias("k")).collect()}
-    assert joined == {k: v for k, v in computed.items() if v is not None}
-    assert computed[3] is None and computed[4] is None
+    assert joined == {k: computed[k] for k in (0, 1, 2)}
+    assert computed[3] == computed[2] + 1 and computed[4] == 0
 
 
 def test_periods_helpers(spark):
