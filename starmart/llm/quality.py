@@ -56,21 +56,23 @@ def fit(texts: list[np.ndarray], good: np.ndarray) -> tuple[np.ndarray, float]:
     for own, is_good in zip(texts, good.tolist(), strict=True):
         counts[int(is_good)][own] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    rows = [np.append(ratio[own] / np.sqrt(max(1, len(own))), 1.0) for own in texts]
-    at = [np.append(own, FEATURES) for own in texts]
-    square = np.array([row @ row for row in rows])
+    scale = 1 / np.sqrt([max(1, len(own)) for own in texts])
+    square = np.array([s * s * (ratio[own] @ ratio[own]) + 1 for own, s in zip(texts, scale, strict=True)])
     sign = np.where(good, 1.0, -1.0)
     bound = COST * np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
-    weights, dual = np.zeros(FEATURES + 1), np.zeros(len(rows))
+    weights, bias, dual = np.zeros(FEATURES), 0.0, np.zeros(len(texts))
     random = np.random.default_rng(0)
     for _ in range(PASSES):
-        for i in random.permutation(len(rows)).tolist():
-            slope = sign[i] * (weights[at[i]] @ rows[i]) - 1
+        for i in random.permutation(len(texts)).tolist():
+            row = ratio[texts[i]] * scale[i]
+            slope = sign[i] * (weights[texts[i]] @ row + bias) - 1
             new = min(max(dual[i] - slope / square[i], 0.0), bound[i])
             if new != dual[i]:
-                weights[at[i]] += (new - dual[i]) * sign[i] * rows[i]
+                step = (new - dual[i]) * sign[i]
+                weights[texts[i]] += step * row
+                bias += step
                 dual[i] = new
-    return weights[:-1] * ratio, float(weights[-1])
+    return weights * ratio, float(bias)
 
 
 def _fitted(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str):
@@ -87,9 +89,10 @@ def _fitted(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], names=["grams", "label"])
 
     sample = texts.join(F.broadcast(chosen), "id").select("text", F.col("label").cast("int")).mapInArrow(
-        read, "grams binary, label int").limit(2 * MAX_FIT_ROWS).toArrow().sort_by([("grams", "ascending")])
-    weights, bias = fit([np.frombuffer(x, "<i4") for x in sample.column("grams").to_pylist()],
-                        np.array(sample.column("label").to_pylist(), dtype=np.int64) == 1)
+        read, "grams binary, label int").limit(2 * MAX_FIT_ROWS).toArrow()
+    rows = sorted(zip(*(sample.column(c).to_pylist() for c in ("grams", "label")), strict=True))
+    del sample
+    weights, bias = fit([np.frombuffer(grams, "<i4") for grams, _ in rows], np.array([g for _, g in rows]) == 1)
     shared = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
 
     def score(reader: NgramReader, texts: pa.Array) -> np.ndarray:

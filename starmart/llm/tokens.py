@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words whose ids a Python worker keeps, about 250 MB of them at most.
-MAX_CACHED_WORDS = 1_000_000
+#: Words whose ids a Python worker keeps, about 180 MB of them at most.
+MAX_CACHED_WORDS = 700_000
 #: Words encoded by one call; a call costs more than a word.
 WORDS_PER_CALL = 500
 #: A control character that stands between them; words that hold it are encoded alone.
