@@ -50,6 +50,9 @@ appear in all copies.""" + _DISCLAIMER),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
 
+#: Known texts up to this number, about 10 MB of digests, are sent to every task.
+MAX_BROADCAST = 100_000
+
 
 def canonical(text: Column) -> Column:
     """The text's words in lower case, without copyright lines."""
@@ -81,14 +84,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     # Only lines that can be as short as the longest known text are worth a digest.
     lines = F.filter(F.split(text, "\n"), lambda line: F.char_length(line).between(1, 4 * longest))
     rows = materialize(docs.select(
-        F.col(id_col).alias("id"), F.sha2(canonical(text), 256).alias("text_digest"),
-        F.array_distinct(F.transform(lines, lambda line: F.sha2(canonical(line), 256))).alias("lines")), "text-digests")
-    found = rows.select("text_digest", "lines").where(F.size("lines") > 0).select(
-        F.xxhash64("lines").alias("lines_key"), "lines", F.explode("lines").alias("digest")).join(digests, "digest")
-    notices = materialize(found.groupBy("lines_key", "lines").agg(
-        F.array_sort(F.collect_set("license")).alias("notices")), "license-notices")
-    whole = digests.select(F.col("digest").alias("text_digest"), "license")
-    return rows.join(whole, "text_digest", "left").withColumn("lines_key", F.xxhash64("lines")).join(
-        notices, ["lines_key", "lines"], "left").select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+        F.sha2(canonical(text), 256).alias("text_digest"),
+        F.array_distinct(F.transform(lines, lambda line: F.unhex(F.sha2(canonical(line), 256)))).alias("lines")),
+        "text-digests")
+    if digests.count() <= MAX_BROADCAST:
+        digests = F.broadcast(digests)
+    notices = rows.select("row", F.explode("lines").alias("line")).join(
+        digests, F.col("line") == F.unhex("digest")).groupBy("row").agg(
+        F.array_sort(F.collect_set("license")).alias("notices"))
+    return rows.join(digests, F.col("text_digest") == F.col("digest"), "left").join(
+        materialize(notices, "license-notices"), "row", "left").select(
         F.col("id").alias(id_col), "text_digest", "license",
         F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
