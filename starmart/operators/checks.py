@@ -74,14 +74,26 @@ def width_violations(df: DataFrame, table: str, widths: Sequence[tuple[str, int]
     return one.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
-def missing_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
-                 dimension: str) -> DataFrame:
-    """Facts whose key is NULL or absent from the dimension. One row."""
-    keys = dim.select(F.col(dim_key).alias("_dk")).distinct().withColumn("_found", F.lit(True))
-    joined = fact.select(fact_key).join(keys, F.col(fact_key) == F.col("_dk"), "left")
-    return joined.agg(F.count(F.lit(1)).alias("fact_rows"),
-                      F.count_if(F.col("_found").isNull()).alias("missing_rows")) \
-        .select(F.lit(dimension).alias("dimension"), "*")
+def missing_keys(fact: DataFrame, dimensions: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Facts whose key is NULL or absent from the dimension, one row per
+    dimension. ``dimensions`` maps its name to its key column, named alike on
+    both sides, and its rows. The facts are computed and read only once."""
+    rows = fact.select(*[key for key, _ in dimensions.values()])
+    for name, (key, dim) in dimensions.items():
+        known = dim.select(key).distinct().withColumn(f"_in_{name}", F.lit(True))
+        rows = rows.join(known, key, "left")
+    one = rows.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count_if(F.col(f"_in_{name}").isNull()).alias(name) for name in dimensions])
+    counts = [F.struct(F.lit(name).alias("dimension"), F.col("_rows").alias("fact_rows"),
+                       F.col(name).alias("missing_rows")) for name in dimensions]
+    return one.select(F.explode(F.array(*counts)).alias("_r")).select("_r.*")
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that one side holds more often than the other (NULLs equal), with
+    ``surplus``: positive for the left side."""
+    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
 
 
 def hierarchy_conflicts(dim: DataFrame, child: str, parent: str) -> DataFrame:

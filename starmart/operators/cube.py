@@ -11,8 +11,12 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart.functions.calendar import date_parts, member_caption
+from starmart.operators.ranking import with_position_in
 
 MONEY_SUM = "decimal(38,2)"
 MEASURES = ("quantity", "total_price", "discount", "fact_count")
@@ -61,7 +65,7 @@ def hierarchy_prefixes(levels: Sequence[str]) -> list[list[str]]:
 
 
 def cross_hierarchies(star: DataFrame, hierarchies: Sequence[Sequence[str]],
-                      measures: Sequence[str] = MEASURES, pre_aggregate: bool = True) -> DataFrame:
+                      measures: Sequence[str] = MEASURES) -> DataFrame:
     """Every combination of one level per hierarchy, as grouping sets.
 
     With two hierarchies of 5 and 3 levels this is 15 sets instead of the
@@ -69,15 +73,19 @@ def cross_hierarchies(star: DataFrame, hierarchies: Sequence[Sequence[str]],
     the grouping-set expansion copies cells rather than facts.
     """
     columns = [c for h in hierarchies for c in h]
+    return cross_cells(cube_slice(star, columns, measures), hierarchies, measures)
+
+
+def cross_cells(cells: DataFrame, hierarchies: Sequence[Sequence[str]],
+                measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The grouping sets of ``cross_hierarchies`` from cells that hold the
+    measures already. Several cells may share a member; they add up."""
+    columns = [c for h in hierarchies for c in h]
     sets = [sum(combo, []) for combo in itertools.product(*[hierarchy_prefixes(h)
                                                             for h in hierarchies])]
-    if pre_aggregate:
-        cells = star.groupBy(*columns).agg(*[measure(m) for m in measures])
-        aggs = [remeasure(m) for m in measures]
-    else:
-        cells, aggs = star, [measure(m) for m in measures]
     grouped = cells.groupingSets([[F.col(c) for c in s] for s in sets], *columns)
-    return grouped.agg(F.grouping_id().cast("int").alias("grouping_id"), *aggs) \
+    return grouped.agg(F.grouping_id().cast("int").alias("grouping_id"),
+                       *[remeasure(m) for m in measures]) \
         .select(*columns, "grouping_id", *measures)
 
 
@@ -100,8 +108,33 @@ def pivot_measure(star: DataFrame, rows: Sequence[str], column: str, values: Seq
     return out.select(*rows, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])
 
 
-def attribute_members(dim: DataFrame, keys: Sequence[str], caption: str | None = None) -> DataFrame:
-    """Distinct members of an attribute (composite key and caption), in key
-    order, so month 2 sorts before month 10."""
-    cols = list(keys) + ([caption] if caption and caption not in keys else [])
-    return dim.select(*cols).distinct().orderBy(*keys)
+def attribute_members(dim: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Distinct values of each attribute as members with key, caption and
+    position in key order: numbers by value (2 before 10), text by code point.
+    NULL is no member."""
+    numeric = {f.name for f in dim.schema.fields if isinstance(f.dataType, T.NumericType)}
+    values = [F.struct(F.lit(a).alias("attribute"),
+                       (F.col(a) if a in numeric else F.lit(None)).cast("decimal(38,6)").alias("_number"),
+                       F.col(a).cast("string").alias("member_key")) for a in attributes]
+    members = dim.select(F.explode(F.array(*values)).alias("_m")).select("_m.*") \
+        .where(F.col("member_key").isNotNull()).distinct()
+    return with_position_in(members, "attribute", [F.col("_number").asc(), F.col("member_key").asc()]) \
+        .select("attribute", "member_key", F.col("member_key").alias("caption"), "position")
+
+
+def date_members(dates: DataFrame, date_col: str) -> DataFrame:
+    """Distinct year, quarter, month and day members of a date column, with the
+    last part of their key as caption and their position within the level.
+    There is at most one member per day and level, so a level fits one task."""
+    parts = date_parts(F.col(date_col))
+    keys = ("time_year", "time_quarter", "time_month", "time_day")
+    levels = {"year": ("time_year",), "quarter": ("time_year", "time_quarter"),
+              "month": ("time_year", "time_month"), "day": ("time_year", "time_month", "time_day")}
+    members = [F.struct(F.lit(level).alias("level"),
+                        *[(parts[k] if k in key else F.lit(None)).cast("int").alias(k) for k in keys],
+                        member_caption(parts[key[-1]]).alias("caption"))
+               for level, key in levels.items()]
+    days = dates.select(date_col).where(F.col(date_col).isNotNull()).distinct()
+    rows = days.select(F.explode(F.array(*members)).alias("_m")).select("_m.*").distinct()
+    in_level = Window.partitionBy("level").orderBy(*keys)
+    return rows.withColumn("position", F.row_number().over(in_level).cast("bigint"))

@@ -46,6 +46,18 @@ def with_position(df: DataFrame, order: Sequence[Column], position_col: str = "p
         .drop("_rid", "_part", "_row", "_offset")
 
 
+def with_position_in(df: DataFrame, group: str, order: Sequence[Column],
+                     position_col: str = "position") -> DataFrame:
+    """Number the rows of each group 1, 2, ... in ``order``, which must be a
+    total order within the group. A group of any size is numbered by many
+    tasks. There must be few groups (months, attributes), none of them NULL,
+    because the first position of each is broadcast."""
+    numbered = with_position(df, [F.col(group).asc(), *order], "_at")
+    first = numbered.groupBy(group).agg(F.min("_at").alias("_first"))
+    return numbered.join(F.broadcast(first), group) \
+        .withColumn(position_col, F.col("_at") - F.col("_first") + 1).drop("_at", "_first")
+
+
 def small_ordered(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
     """Positions for a result known to be small (e.g. one row per month)."""
     return df.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -4,14 +4,18 @@ and closed, the current state, and a single incremental load step."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import ntz
+from starmart.functions.compare import update_where
 from starmart.operators.scd2 import load_schedule, merge_snapshot, replay_snapshots, version_lineage
 from starmart.plans.quality import CUSTOMER_RULES, usable_snapshot_rows
 from starmart.plans.warehouse import CUSTOMER_DIM
+from starmart.sources.tables import replace_table
 
 TRACKED = list(CUSTOMER_DIM.tracked)
 
@@ -71,3 +75,32 @@ def snapshot_at(customers: DataFrame, load_ts: dt.datetime) -> DataFrame:
 def apply_snapshot(dim: DataFrame, customers: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """One type-2 load of the snapshot taken at ``load_ts``."""
     return merge_snapshot(dim, snapshot_at(customers, load_ts), CUSTOMER_DIM, load_ts)
+
+
+@dataclass(frozen=True)
+class StatusChange:
+    """A new status for the customers ``first`` to ``last``, loaded ``days`` after the latest snapshot."""
+
+    days: int
+    first: int
+    last: int
+    status: str
+
+
+def load_status_changes(customers: DataFrame, changes: Iterable[StatusChange], folder: str) -> DataFrame:
+    """Replay all snapshots, then change the latest one step by step and load it
+    after each change. The changed source and the dimension are stored in
+    ``folder`` after each step; returns the last dimension."""
+    dim = replace_table(replay_snapshots(usable_snapshot_rows(customers, CUSTOMER_RULES),
+                                         load_schedule(customers), CUSTOMER_DIM), f"{folder}/dim_customer/0")
+    latest = customers.agg(F.max("snapshot_ts")).first()[0]
+    if latest is None:
+        return dim
+    source = snapshot_at(customers, latest)
+    for step, change in enumerate(changes, start=1):
+        chosen = F.col("id_customer").between(change.first, change.last)
+        source = replace_table(update_where(source, chosen, {"customer_status": change.status}),
+                               f"{folder}/customer_source/{step}")
+        dim = replace_table(merge_snapshot(dim, source, CUSTOMER_DIM, latest + dt.timedelta(days=change.days)),
+                            f"{folder}/dim_customer/{step}")
+    return dim

@@ -76,3 +76,41 @@ VERSION_OVERLAP_CHECK_SQL = WAREHOUSE_CTES + (
     _overlap("dim_customer", "id_customer", "customer_key", "customer") + "\nUNION ALL" +
     _overlap("dim_product", "id_product", "product_key", "product") + "\nUNION ALL" +
     _overlap("dim_seller", "id_seller", "seller_key", "seller"))
+
+CUSTOMER_ATTRIBUTE_MEMBERS_SQL = WAREHOUSE_CTES + """,
+members AS (
+    SELECT DISTINCT
+           unnest(['customer_key', 'customer_name', 'customer_state', 'customer_gender', 'customer_status'])
+               AS attribute,
+           unnest([customer_key, NULL, NULL, NULL, NULL]) AS number,
+           unnest([CAST(customer_key AS VARCHAR), customer_name, customer_state, customer_gender,
+                   customer_status]) AS member_key
+    FROM dim_customer)
+SELECT attribute, member_key, member_key,
+       row_number() OVER (PARTITION BY attribute ORDER BY number, member_key) FROM members"""
+
+# The latest snapshot, loaded twice more with customers' status changed.
+_LATER_LOADS = """(
+    WITH latest AS (
+        SELECT *, count(*) OVER (PARTITION BY id_customer) AS variants FROM (
+            SELECT DISTINCT id_customer, customer_name, customer_state, customer_gender, customer_status, snapshot_ts
+            FROM customer_snapshots WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM customer_snapshots))),
+    usable AS (
+        SELECT * FROM latest
+        WHERE variants = 1 AND length(customer_name) <= 50 AND length(customer_state) <= 2
+          AND length(customer_gender) <= 1 AND length(customer_status) <= 50)
+    SELECT id_customer, customer_name, customer_state, customer_gender, customer_status, snapshot_ts
+    FROM customer_snapshots
+    UNION ALL
+    SELECT id_customer, customer_name, customer_state, customer_gender,
+           CASE WHEN id_customer BETWEEN 1 AND 5 THEN 'Gold' ELSE customer_status END,
+           snapshot_ts + INTERVAL 30 DAY FROM usable
+    UNION ALL
+    SELECT id_customer, customer_name, customer_state, customer_gender,
+           CASE WHEN id_customer = 3 THEN 'Platinum' WHEN id_customer BETWEEN 1 AND 5 THEN 'Gold'
+                ELSE customer_status END,
+           snapshot_ts + INTERVAL 60 DAY FROM usable)"""
+
+CUSTOMER_STATUS_UPGRADE_SQL = warehouse_ctes(customers=_LATER_LOADS) + """
+SELECT id_sale, product_key, customer_key, id_customer, customer_status, sale_period, total_price
+FROM fact_wide"""

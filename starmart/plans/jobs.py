@@ -11,9 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.calendar import ntz
 from starmart.operators import checks as K
+from starmart.operators import cube as C
 from starmart.plans import audits as A
+from starmart.plans import cube_refresh as CR
 from starmart.plans import history as H
 from starmart.plans import maintenance as M
 from starmart.plans import quality as Q
@@ -21,9 +25,9 @@ from starmart.plans import reports as R
 from starmart.plans import sales as S
 from starmart.plans import validation as V
 from starmart.plans import warehouse as W
-from starmart.session import job_folder
+from starmart.session import ensure_checkpoint_dir, job_folder
 from starmart.sources.feeds import read_sales_feeds
-from starmart.sources.tables import replace_table
+from starmart.sources.tables import partition_filter, replace_table
 
 
 def _feeds(spark: SparkSession, source_dir: str):
@@ -31,8 +35,11 @@ def _feeds(spark: SparkSession, source_dir: str):
 
 
 def calendar_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar dimension: one row per day from 1970 to 2030."""
-    return W.build_calendar(spark)
+    """The calendar dimension: one row per day from 1970 to 2030 with the number
+    of current sales dated that day, stored and read back."""
+    current = Q.current_headers(_feeds(spark, source_dir).headers)
+    return replace_table(W.count_sales_by_day(W.build_calendar(spark), current),
+                         f"{job_folder(spark, 'calendar_build')}/dim_time")
 
 
 def customer_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +169,8 @@ def top_n_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def discount_percent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact with its discount as a percentage of the gross line value."""
-    return R.discount_percent(W.fact_sales(_feeds(spark, source_dir)))
+    feeds = _feeds(spark, source_dir)
+    return R.discount_percent(W.fact_rows(feeds, W.build_dimensions(feeds)))
 
 
 def location_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,6 +322,35 @@ def customer_dim_load_step(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(after, f"{folder}/dim_customer/v2")
 
 
+#: Customers 1 to 5 rise to Gold, and a month later customer 3 to Platinum.
+STATUS_CHANGES = (H.StatusChange(30, 1, 5, "Gold"), H.StatusChange(60, 3, 3, "Platinum"))
+
+
+def customer_status_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change customers' status in the source between loads and build the facts
+    on the resulting dimension: earlier sales keep the earlier status. All
+    versions of customers 1 to 5 are stored for audit."""
+    feeds = _feeds(spark, source_dir)
+    folder = job_folder(spark, "customer_status_upgrade")
+    customers = H.load_status_changes(feeds.customers, STATUS_CHANGES, folder)
+    replace_table(A.customer_history(customers, *CUSTOMER_AUDIT_RANGE), f"{folder}/audit")
+    dims = W.Dimensions(customer=customers, product=W.product_dimension(feeds.products),
+                        seller=W.seller_dimension(feeds.sellers))
+    return W.fact_rows(feeds, dims, attributes=True).select(
+        "id_sale", "product_key", "customer_key", "id_customer", "customer_status", "sale_period", "total_price")
+
+
+def customer_attribute_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct members of every customer attribute, in key order."""
+    return C.attribute_members(_customer_dim(spark, source_dir), ["customer_key", *W.CUSTOMER_DIM.tracked])
+
+
+def time_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years, quarters, months and days with sales, in calendar order."""
+    current = Q.current_headers(_feeds(spark, source_dir).headers)
+    return C.date_members(current.select(F.to_date("sale_date").alias("sale_day")), "sale_day")
+
+
 def customer_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """All versions of customers 1 to 5."""
     return A.customer_history(_customer_dim(spark, source_dir), *CUSTOMER_AUDIT_RANGE)
@@ -349,10 +386,13 @@ RELOAD_PERIODS = (201601, 201602, 201603, 201604, 201605, 201606)
 
 
 def current_sale_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the header feed into a stored current sales table."""
-    feeds = _feeds(spark, source_dir)
+    """Store the current sales as of 2018-01-01, then merge the versions
+    recorded since into that table."""
+    headers = _feeds(spark, source_dir).headers
     folder = job_folder(spark, "current_sale_headers")
-    return replace_table(S.merge_current(None, feeds.headers), f"{folder}/sales")
+    recorded_before = F.col("recorded_at") < ntz(PREVIOUS_CUTOFF)
+    stored = replace_table(S.merge_current(None, headers.where(recorded_before)), f"{folder}/sales/v1")
+    return replace_table(S.merge_current(stored, headers.where(~recorded_before)), f"{folder}/sales/v2")
 
 
 def surrogate_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,6 +425,12 @@ def unmatched_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.unmatched_lines(W.sale_lines_with_headers(feeds), W.build_dimensions(feeds))
 
 
+def sale_line_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and value of the sale lines by what became of them."""
+    feeds = _feeds(spark, source_dir)
+    return S.line_outcomes(feeds, W.build_dimensions(feeds))
+
+
 def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales whose header total differs from their lines."""
     feeds = _feeds(spark, source_dir)
@@ -461,7 +507,7 @@ def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts whose dimension or calendar key has no row."""
     feeds = _feeds(spark, source_dir)
     dims = W.build_dimensions(feeds)
-    return V.star_key_check(W.fact_sales(feeds, dims), dims, W.build_calendar(spark))
+    return V.star_key_check(W.fact_rows(feeds, dims), dims, W.build_calendar(spark))
 
 
 def hierarchy_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,6 +561,31 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.refresh_warehouse(feeds, M.WarehouseLayout(job_folder(spark, "warehouse_refresh")))
 
 
+def warehouse_reports_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, publish where it is, and compute the report totals
+    from its stored tables, checked against a fresh build."""
+    feeds = _feeds(spark, source_dir)
+    registry = f"{ensure_checkpoint_dir(spark).rstrip('/')}/starmart/warehouses"
+    layout = M.WarehouseLayout(job_folder(spark, "warehouse"))
+    dims = M.store_dimensions(W.build_dimensions(feeds), layout, "current")
+    M.store_facts(W.fact_sales(feeds, dims), layout.facts)
+    M.publish_warehouse(spark, registry, source_dir, layout)
+    return M.checked_reports(spark, feeds, M.latest_warehouse(spark, registry, source_dir))
+
+
+def cube_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cube summary as of 2018-01-01, refresh the warehouse to
+    2018-07-01 and update the summary from the periods that changed."""
+    feeds = _feeds(spark, source_dir)
+    layout = M.WarehouseLayout(job_folder(spark, "cube_incremental_refresh"))
+    summary = layout.table("cube_summary")
+    dims = M.load_as_of(feeds, layout, PREVIOUS_CUTOFF)
+    CR.store_summary(W.star_join(M.read_facts(spark, layout.facts), dims), summary)
+    dims, periods = M.refresh_to(feeds, layout, dims, PREVIOUS_CUTOFF, NEW_CUTOFF)
+    reloaded = M.read_facts(spark, layout.facts).where(partition_filter("sale_period", periods))
+    return CR.refresh_summary(summary, W.star_join(reloaded, dims), periods, layout.staging("cube"))
+
+
 def cube_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cube cells stored partitioned by grain and read back."""
     folder = job_folder(spark, "cube_materialize")

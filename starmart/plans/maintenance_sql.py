@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) for the stored-table jobs. ``sale_key``
-is stated as the job defines it: ``id_sale * 2^20 + product_key``."""
+is stated as the job defines it: the sale period times 2^43 plus the fact's
+place in its period."""
 
 from __future__ import annotations
 
-from starmart.plans.reports_sql import CUBE_AGGREGATE_SQL
+from starmart.plans.reports_sql import CUBE_AGGREGATE_SQL, CUBE_CELLS
 from starmart.plans.warehouse_sql import FACT_SALES_SQL, WAREHOUSE_CTES, warehouse_ctes
 
 _FACT = """
@@ -16,11 +17,13 @@ STREAMING_FACT_LOAD_SQL = FACT_SALES_SQL
 FACT_PERIOD_RELOAD_SQL = WAREHOUSE_CTES + _FACT + """
 WHERE sale_period BETWEEN 201601 AND 201606"""
 
-WAREHOUSE_INCREMENTAL_REFRESH_SQL = warehouse_ctes(
+_REFRESHED = warehouse_ctes(
     customers="(SELECT * FROM customer_snapshots WHERE snapshot_ts <= TIMESTAMP '2018-07-01')",
     products="(SELECT * FROM product_catalog WHERE snapshot_ts <= TIMESTAMP '2018-07-01')",
     sellers="(SELECT * FROM seller_roster WHERE snapshot_ts <= TIMESTAMP '2018-07-01')",
-    headers="(SELECT * FROM sale_headers WHERE recorded_at < TIMESTAMP '2018-07-01')") + _FACT
+    headers="(SELECT * FROM sale_headers WHERE recorded_at < TIMESTAMP '2018-07-01')")
+WAREHOUSE_INCREMENTAL_REFRESH_SQL = _REFRESHED + _FACT
+CUBE_INCREMENTAL_REFRESH_SQL = _REFRESHED + CUBE_CELLS
 
 WAREHOUSE_REFRESH_SQL = WAREHOUSE_CTES + """
 SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customer
@@ -31,3 +34,14 @@ UNION ALL SELECT 'fact_sales', count(*) FROM fact_wide
 UNION ALL SELECT 'kpi', count(*) FROM kpi"""
 
 CUBE_MATERIALIZE_SQL = CUBE_AGGREGATE_SQL
+
+WAREHOUSE_REPORTS_FROM_STORE_SQL = WAREHOUSE_CTES + """
+SELECT report, member, CAST(sum(quantity) AS BIGINT), CAST(sum(total_price) AS DECIMAL(38,2)),
+       CAST(sum(discount) AS DECIMAL(38,2)), count(*)
+FROM (SELECT quantity, total_price, discount,
+             unnest(['state', 'status', 'gender', 'customer', 'seller', 'product', 'month']) AS report,
+             unnest([customer_state, customer_status, customer_gender, CAST(id_customer AS VARCHAR),
+                     CAST(id_seller AS VARCHAR), CAST(id_product AS VARCHAR),
+                     CAST(sale_period AS VARCHAR)]) AS member
+      FROM fact_wide)
+GROUP BY report, member"""

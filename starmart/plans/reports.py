@@ -209,3 +209,17 @@ def location_map(current_customers: DataFrame, states: DataFrame) -> DataFrame:
     return current_customers.select("id_customer", "customer_state") \
         .join(F.broadcast(lookup), "customer_state", "left") \
         .select("id_customer", "customer_state", "location")
+
+
+def report_totals(star: DataFrame) -> DataFrame:
+    """The four measures per member of each report: state, status, gender,
+    customer, seller, product and month. A fact is copied for each report inside
+    its task and aggregated there before anything is shuffled."""
+    members = {"state": F.col("customer_state"), "status": F.col("customer_status"),
+               "gender": F.col("customer_gender"), "customer": F.col("id_customer"),
+               "seller": F.col("id_seller"), "product": F.col("id_product"),
+               "month": F.col("time_year") * 100 + F.col("time_month")}
+    copies = F.array(*[F.struct(F.lit(report).alias("report"), member.cast("string").alias("member"))
+                       for report, member in members.items()])
+    rows = star.select(F.explode(copies).alias("_m"), "quantity", "total_price", "discount")
+    return C.cube_slice(rows.select("_m.*", "quantity", "total_price", "discount"), ["report", "member"])

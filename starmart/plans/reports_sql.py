@@ -41,13 +41,14 @@ SELECT customer_state, customer_name,
        CAST(grouping(customer_state, customer_name) AS INTEGER) AS grouping_id, {_M4}
 FROM star GROUP BY ROLLUP (customer_state, customer_name)"""
 
-CUBE_AGGREGATE_SQL = WAREHOUSE_CTES + f"""
+CUBE_CELLS = f"""
 SELECT time_year, time_quarter, time_month, time_day, customer_state, customer_name,
        CAST(grouping(time_year, time_quarter, time_month, time_day, customer_state,
                      customer_name) AS INTEGER) AS grouping_id, {_M4}
 FROM star
 GROUP BY ROLLUP (time_year, time_quarter, time_month, time_day),
          ROLLUP (customer_state, customer_name)"""
+CUBE_AGGREGATE_SQL = WAREHOUSE_CTES + CUBE_CELLS
 
 DRILL_DOWN_SQL = WAREHOUSE_CTES + f"""
 SELECT time_year, time_quarter, time_month, {_M4}

@@ -56,3 +56,34 @@ FROM (SELECT DISTINCT * FROM sale_headers
         AND recorded_at < TIMESTAMP '2018-07-01 00:00:00'
         AND sale_date < TIMESTAMP '2018-01-01 00:00:00')
 GROUP BY 1"""
+
+TIME_MEMBERS_SQL = WAREHOUSE_CTES + """,
+days AS (SELECT DISTINCT CAST(year(sale_date) AS INTEGER) AS y, CAST(quarter(sale_date) AS INTEGER) AS q,
+                CAST(month(sale_date) AS INTEGER) AS m, CAST(day(sale_date) AS INTEGER) AS d FROM hdr_current),
+members AS (
+    SELECT DISTINCT 'year' AS level, y, CAST(NULL AS INTEGER) AS q, CAST(NULL AS INTEGER) AS m,
+           CAST(NULL AS INTEGER) AS d, CAST(y AS VARCHAR) AS caption FROM days
+    UNION ALL SELECT DISTINCT 'quarter', y, q, NULL, NULL, CAST(q AS VARCHAR) FROM days
+    UNION ALL SELECT DISTINCT 'month', y, NULL, m, NULL, CAST(m AS VARCHAR) FROM days
+    UNION ALL SELECT DISTINCT 'day', y, NULL, m, d, CAST(d AS VARCHAR) FROM days)
+SELECT *, row_number() OVER (PARTITION BY level ORDER BY y, q, m, d) FROM members"""
+
+SALE_LINE_ACCOUNTING_SQL = WAREHOUSE_CTES + """,
+outcomes AS (
+    SELECT 'repeat' AS outcome, copies - 1 AS n, total_price * (copies - 1) AS price FROM line_checked
+    WHERE copies > 1
+    UNION ALL
+    SELECT CASE WHEN l.rule IS NOT NULL THEN l.rule
+                WHEN h.id_sale IS NULL THEN 'unusable_header'
+                WHEN NOT EXISTS (SELECT 1 FROM dim_seller v WHERE v.id_seller = h.id_seller
+                    AND h.sale_date >= v.validity_start_date
+                    AND h.sale_date < coalesce(v.validity_end_date, TIMESTAMP '9999-01-01')) THEN 'no_seller'
+                WHEN NOT EXISTS (SELECT 1 FROM dim_customer v WHERE v.id_customer = h.id_customer
+                    AND h.sale_date >= v.validity_start_date
+                    AND h.sale_date < coalesce(v.validity_end_date, TIMESTAMP '9999-01-01')) THEN 'no_customer'
+                WHEN NOT EXISTS (SELECT 1 FROM dim_product v WHERE v.id_product = l.id_product
+                    AND h.sale_date >= v.validity_start_date
+                    AND h.sale_date < coalesce(v.validity_end_date, TIMESTAMP '9999-01-01')) THEN 'no_product'
+                ELSE 'fact' END, 1, l.total_price
+    FROM line_checked l LEFT JOIN hdr_usable h ON h.id_sale = l.id_sale)
+SELECT outcome, CAST(sum(n) AS BIGINT), CAST(sum(price) AS DECIMAL(38,2)) FROM outcomes GROUP BY outcome"""

@@ -172,16 +172,11 @@ def domain_violations(feeds: SalesFeeds) -> DataFrame:
 # ---- checks on the star ----------------------------------------------------------------
 
 def star_key_check(fact: DataFrame, dims: Dimensions, calendar: DataFrame) -> DataFrame:
-    parts = [
-        K.missing_keys(fact, "seller_key", dims.seller, "seller_key", "seller"),
-        K.missing_keys(fact, "customer_key", dims.customer, "customer_key", "customer"),
-        K.missing_keys(fact, "product_key", dims.product, "product_key", "product"),
-        K.missing_keys(fact, "time_key", calendar, "time_key", "time"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Facts without a row in each dimension."""
+    return K.missing_keys(fact, {"seller": ("seller_key", dims.seller),
+                                 "customer": ("customer_key", dims.customer),
+                                 "product": ("product_key", dims.product),
+                                 "time": ("time_key", calendar)})
 
 
 def version_overlap_check(dims: Dimensions, specs: dict[str, Scd2Spec]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import (CALENDAR_END, CALENDAR_START, calendar_key, date_of_key, date_parts,
                                          in_periods, period_of)
+from starmart.operators.ranking import with_position_in
 from starmart.operators.scd2 import Scd2Spec, load_schedule, replay_snapshots
 from starmart.operators.temporal import point_in_time_join
 from starmart.plans.quality import (CUSTOMER_RULES, PRODUCT_RULES, SELLER_RULES, SnapshotRules,
@@ -41,10 +42,9 @@ STAR_COLUMNS = ["id_sale", "product_key", "id_product", "product_name", "id_sell
 CALENDAR_COLUMNS = ["time_key", "time_date", "time_day", "time_month", "time_year",
                     "time_weekday", "time_quarter"]
 
-# sale_key packs (id_sale, product_key) into one bigint: distinct because
-# the pair is the fact's key, and stable across reruns and period reloads.
-PRODUCT_KEY_BITS = 20
-SALE_ID_LIMIT = 1 << (62 - PRODUCT_KEY_BITS)
+# sale_key holds the sale period above these bits and the fact's place in its
+# period below: room for 8.8 trillion facts a month.
+PLACE_BITS = 43
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -65,6 +65,14 @@ def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
         .select(*CALENDAR_COLUMNS)
 
 
+def count_sales_by_day(calendar: DataFrame, current_sales: DataFrame) -> DataFrame:
+    """The calendar with the number of current sales dated each day."""
+    sales = current_sales.groupBy(calendar_key(F.to_date("sale_date")).alias("time_key")) \
+        .agg(F.count(F.lit(1)).alias("sale_count"))
+    return calendar.join(sales, "time_key", "left").fillna(0, ["sale_count"]) \
+        .select(*CALENDAR_COLUMNS, "sale_count")
+
+
 def snapshot_dimension(raw: DataFrame, rules: SnapshotRules, spec: Scd2Spec) -> DataFrame:
     """Replay every snapshot of a feed, in load order, into a dimension."""
     usable = usable_snapshot_rows(raw, rules)
@@ -106,12 +114,15 @@ def sale_lines_with_headers(feeds: SalesFeeds, periods: Iterable[int] | None = N
                       "id_sale", "inner")
 
 
-def _sale_key():
-    pk, sale = F.col("product_key"), F.col("id_sale")
-    fits = (pk >= 0) & (pk < (1 << PRODUCT_KEY_BITS)) & (F.abs(sale) < SALE_ID_LIMIT)
-    return F.when(fits, sale * (1 << PRODUCT_KEY_BITS) + pk) \
-        .otherwise(F.raise_error(F.lit("sale_key: id_sale or product_key out of range"))) \
-        .cast("bigint")
+def with_sale_keys(facts: DataFrame) -> DataFrame:
+    """Give every fact of whole periods a distinct ``sale_key``: its period and
+    its place there in order of sale and product version. Loading a period again
+    with the same facts gives the same keys, whatever the sizes of the ids."""
+    columns = [c for c in FACT_COLUMNS if c != "sale_key"]
+    placed = with_position_in(facts.select(*columns), "sale_period",
+                              [F.col("id_sale").asc(), F.col("product_key").asc()], "_place")
+    key = F.shiftleft(F.col("sale_period").cast("bigint"), PLACE_BITS) + F.col("_place")
+    return placed.withColumn("sale_key", key).select(*FACT_COLUMNS)
 
 
 def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None = None,
@@ -125,7 +136,9 @@ def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None
     A header whose customer or seller occurs in no snapshot has no version
     to join, and a line whose product is in no catalog snapshot has none
     either, so the inner point-in-time joins apply those usability rules
-    without separate existence checks."""
+    without separate existence checks. When only some sales are asked for, only
+    their lines are prepared."""
+    some_sales = headers is not None or periods is not None
     if headers is None:
         headers = current_headers(feeds.headers)
     headers = headers.where(F.col("id_customer").isNotNull())
@@ -139,12 +152,16 @@ def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None
     sales = point_in_time_join(sales, dims.seller, "id_seller", "sale_date", seller_take)
     sales = point_in_time_join(sales, dims.customer, "id_customer", "sale_date", customer_take)
     if lines is None:
-        lines = fact_lines(feeds.details)
+        details = feeds.details
+        if some_sales:
+            details = details.join(headers.select("id_sale"), "id_sale", "left_semi") \
+                .select(*details.columns)
+        lines = fact_lines(details)
     rows = lines.join(sales, "id_sale", "inner")
     rows = point_in_time_join(rows, dims.product, "id_product", "sale_date", product_take)
     sale_day = F.to_date("sale_date")
     rows = rows.withColumn("time_key", calendar_key(sale_day))
-    rows = rows.withColumn("sale_period", period_of(sale_day)).withColumn("sale_key", _sale_key())
+    rows = rows.withColumn("sale_period", period_of(sale_day))
     if attributes:
         parts = date_parts(sale_day)
         rows = rows.withColumn("time_date", sale_day).withColumns(
@@ -156,7 +173,7 @@ def fact_sales(feeds: SalesFeeds, dims: Dimensions | None = None,
                periods: Iterable[int] | None = None) -> DataFrame:
     """The sales fact: one row per usable line with valid versions."""
     dims = dims or build_dimensions(feeds)
-    return fact_rows(feeds, dims, periods).select(*FACT_COLUMNS)
+    return with_sale_keys(fact_rows(feeds, dims, periods))
 
 
 def star_rows(feeds: SalesFeeds, dims: Dimensions | None = None) -> DataFrame:

@@ -118,7 +118,8 @@ fact_wide AS (
            c.customer_gender, c.customer_status, p.product_key, p.product_name,
            t.time_key, t.time_date, t.time_year, t.time_quarter, t.time_month, t.time_day,
            CAST(t.time_year * 100 + t.time_month AS INTEGER) AS sale_period,
-           x.id_sale * 1048576 + p.product_key AS sale_key
+           CAST(t.time_year * 100 + t.time_month AS BIGINT) * 8796093022208 + row_number() OVER (
+               PARTITION BY t.time_year, t.time_month ORDER BY x.id_sale, p.product_key) AS sale_key
     FROM lines_with_headers x
     JOIN dim_seller s ON s.id_seller = x.id_seller AND x.sale_date >= s.validity_start_date
          AND (s.validity_end_date IS NULL OR x.sale_date < s.validity_end_date)
@@ -147,7 +148,9 @@ WAREHOUSE_CTES = warehouse_ctes()
 CUSTOMER_DIM_HISTORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_customer"
 PRODUCT_DIM_HISTORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_product"
 SELLER_DIM_HISTORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_seller"
-CALENDAR_BUILD_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_time"
+CALENDAR_BUILD_SQL = WAREHOUSE_CTES + """
+SELECT t.*, (SELECT count(*) FROM hdr_current h WHERE CAST(h.sale_date AS DATE) = t.time_date)
+FROM dim_time t"""
 CURRENT_SALE_HEADERS_SQL = WAREHOUSE_CTES + "SELECT * FROM hdr_current"
 SALE_LINES_WITH_HEADERS_SQL = WAREHOUSE_CTES + """
 SELECT id_sale, id_product, id_seller, id_customer, sale_date, quantity, unit_price, total_price,

@@ -99,6 +99,12 @@ CASES = {
                                       msql.WAREHOUSE_INCREMENTAL_REFRESH_SQL),
     "warehouse_refresh": (jobs.warehouse_refresh, msql.WAREHOUSE_REFRESH_SQL),
     "cube_materialize": (jobs.cube_materialize, msql.CUBE_MATERIALIZE_SQL),
+    "customer_attribute_members": (jobs.customer_attribute_members, hsql.CUSTOMER_ATTRIBUTE_MEMBERS_SQL),
+    "time_members": (jobs.time_members, ssql.TIME_MEMBERS_SQL),
+    "sale_line_accounting": (jobs.sale_line_accounting, ssql.SALE_LINE_ACCOUNTING_SQL),
+    "customer_status_upgrade": (jobs.customer_status_upgrade, hsql.CUSTOMER_STATUS_UPGRADE_SQL),
+    "cube_incremental_refresh": (jobs.cube_incremental_refresh, msql.CUBE_INCREMENTAL_REFRESH_SQL),
+    "warehouse_reports_from_store": (jobs.warehouse_reports_from_store, msql.WAREHOUSE_REPORTS_FROM_STORE_SQL),
     "streaming_fact_load": (jobs.streaming_fact_load, msql.STREAMING_FACT_LOAD_SQL),
 }
 
