@@ -1,8 +1,8 @@
 """Audit queries: version history of a range of customers and their facts
 beside the version each fact points to, with calendar columns.
 
-The customer range is applied to the sale headers before any join, so the
-filter reaches the parquet scan and the audit touches only those sales.
+The customer range is applied to the current sale headers, and only the lines
+of those sales are prepared and joined.
 """
 
 from __future__ import annotations
