@@ -152,10 +152,11 @@ def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.when(
                             t["disclosure"] >= REMOVE_FROM, "").otherwise("[term]").alias("new")))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    # Of a span that begins inside the one before it, the rest goes too.
     clean = F.aggregate(F.array_sort(F.concat(spans, extra)), start, lambda done, s: F.when(
-        s["start"] < done["at"], done).otherwise(F.struct(
+        s["end"] <= done["at"], done).otherwise(F.struct(
             s["end"].alias("at"), F.concat(done["text"], F.substring(
-                text, done["at"] + 1, s["start"] - done["at"]), s["new"]).alias("text"))),
+                text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), s["new"]).alias("text"))),
         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.lit(2**31 - 1))))
     whole = docs.select(F.struct(*docs.columns).alias("whole"),
                         F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))

@@ -54,6 +54,14 @@ def test_telling_words_go_too(spark):
     assert [s.kind for s in found[0]] == ["email", "term"] and not found[100]
 
 
+def test_overlapping_data_goes_whole(spark):
+    # Made-up numbers and addresses that run into each other.
+    texts = {"call +1 555 123 4567info@example.com now": "call [phone][email] now", "at 1.2.3.4.foo@x.com.": "at [ip][email].",
+             "a@b.example, +1 555 123 4567": "[email], [phone]"}
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in without_personal_data(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert personal_data(docs).count() == 0 and without_personal_data(docs).count() == 0
