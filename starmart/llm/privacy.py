@@ -1,12 +1,14 @@
 """Find and remove personal data and the words that give it away.
 
 Patterns find email addresses, IP addresses, card and phone numbers: the
-protected entities. Hiding them isn't enough if a word beside them, such as a
-name, only ever occurs with one of them. How much a word tells about an entity
-is their pointwise mutual information over the corpus; its share of the
-entity's own information content is the word's disclosure. Words that disclose
-much are generalised, words that disclose nearly all are removed. All steps
-are SQL expressions.
+protected entities. Hiding them isn't enough if a word in the same document,
+such as a name, only ever occurs with one of them. How much a word tells about
+an entity is their pointwise mutual information over the corpus; its share of
+the entity's own information content is the word's disclosure. Words that
+disclose much are generalised, words that disclose nearly all are removed,
+wherever they stand in the documents that hold the entity. All counts are of
+different texts: copies count once, near copies each. All steps are SQL
+expressions.
 """
 
 from __future__ import annotations
@@ -27,18 +29,17 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-CONTEXT_CHARS = 60
 WORD = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]{2,39}+(?![\p{L}\p{M}\p{N}])"
-#: Different contexts in which a word must stand beside an entity before it counts as evidence.
-MIN_CONTEXTS = 3
+#: Different texts that must hold both a word and an entity before they count as evidence.
+MIN_TEXTS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: Column) -> Column:
     """All matches with their places in characters, from the lengths of the
     matches and of the text between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(
         F.char_length(gap).alias("gap"), match.alias("value")))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -65,7 +66,7 @@ def _valid(kind: str, value: Column) -> Column:
 def _spans_of(text: Column, number: int, kind: str) -> Column:
     needs = {"email": "@", "ip": ".", "phone": "+"}
     present = F.contains(text, F.lit(needs[kind])) if kind in needs else F.lit(True)
-    spans = F.filter(_located(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
+    spans = F.filter(_located(text, F.lit(PATTERNS[kind])), lambda s: _valid(kind, s["value"]))
     spans = F.when(present & text.rlike(PATTERNS[kind]), spans).otherwise(F.array().cast(SPAN))
     return F.transform(spans, lambda s: F.struct(
         F.lit(number).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
@@ -76,48 +77,73 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[_spans_of(text, number, kind) for number, kind in enumerate(PATTERNS)])
 
 
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with ``new`` in place of each span (``start``, ``end``, ``new``)."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    # Of a span that begins inside the one before it, the rest goes too.
+    return F.aggregate(F.array_sort(spans), begin, lambda done, s: F.when(
+        s["end"] <= done["at"], done).otherwise(F.struct(
+            s["end"].alias("at"), F.concat(done["text"], F.substring(
+                text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), s["new"]).alias("text"))),
+        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.lit(2**31 - 1))))
+
+
+def _words(text: Column, spans: Column) -> Column:
+    """The different words outside the spans, in lower case."""
+    # The sign and the digit bound the words beside a span as its own ends do.
+    rest = F.when(F.size(spans) > 0, _replaced(text, F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit("+0").alias("new"))))).otherwise(text)
+    return F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)), F.lower))
+
+
 def _disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """(``text_key``, ``terms``): places of words beside entities that disclose them."""
-    near = found.where(F.size("spans") > 0).dropDuplicates(["text_key"]).select(
-        "text_key", "spans", F.explode("contexts").alias("c"))
-    words = near.select(
-        "text_key", "spans", "c.entity", F.xxhash64("c.context").alias("context"), "c.begin",
-        F.explode(_located(F.col("c.context"), WORD)).alias("w")).select(
-        "text_key", "entity", "context", F.lower("w.value").alias("term"), "spans",
-        (F.col("begin") + F.col("w.start")).alias("start"), (F.col("begin") + F.col("w.end")).alias("end")).where(
-        ~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))).drop("spans")
-    words = materialize(words, "words-by-personal-data")
-    entities = words.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = words.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("n_pair")).where(F.col("n_pair") >= MIN_CONTEXTS)
-    terms = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("term"))
-    known = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(found.count()))
+    """(``text_key``, ``terms``): places of the words that disclose an entity of their text."""
+    total = F.lit(float(found.select("text_key").distinct().count()))
+    holders = found.where(F.size("spans") > 0).dropDuplicates(["text_key"])
+    entities = holders.select("text_key", F.explode("entities").alias("entity"))
+    entities = materialize(entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where(
+        F.col("n_entity") >= MIN_TEXTS), "entity"), "repeated-personal-data")
+    # Joined words take less room than arrays while copies are dropped.
+    known = texts.select("text_key", F.concat_ws(" ", _words(F.col("text"), base_spans(F.col("text")))).alias("words"))
+    known = known.dropDuplicates(["text_key"]).select(F.explode(F.split("words", " ")).alias("term")).groupBy(
+        "term").agg(F.count("*").alias("n_term")).where((F.col("term") != "") & (F.col("n_term") >= MIN_TEXTS))
+    words = holders.join(entities.select("text_key").distinct(), "text_key", "left_semi").select(
+        "text_key", F.explode(_words(F.col("text"), F.col("spans"))).alias("term")).join(known, "term")
     entropy = F.log2(total / F.col("n_entity"))
-    shared = F.log2(F.col("n_pair") * total / (F.col("n_entity") * F.greatest("n_term", "n_pair")))
-    disclosing = pairs.join(entities, "entity").join(known, "term").withColumn(
+    shared = F.log2(F.col("n_pair") * total / (F.col("n_entity") * F.col("n_term")))
+    # A word too common to disclose the entity even if it stood in all its texts needs no count.
+    pairs = entities.join(words, "text_key").where(
+        F.log2(total / F.col("n_term")) >= GENERALISE_FROM * entropy - 1e-9).groupBy(
+        "entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= MIN_TEXTS)
+    disclosing = materialize(pairs.withColumn(
         "disclosure", F.when(entropy > 0, shared / entropy).otherwise(0.0)).where(
-        F.col("disclosure") >= GENERALISE_FROM).select("entity", "term", "disclosure")
-    return words.join(materialize(disclosing, "disclosing-terms"), ["entity", "term"]).groupBy(
-        "text_key", "start", "end").agg(F.max("disclosure").alias("disclosure")).groupBy("text_key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
+        F.col("disclosure") >= GENERALISE_FROM).select("entity", "term", "disclosure"), "disclosing-terms")
+    own = entities.join(disclosing, "entity").join(
+        words.select("text_key", "term"), ["text_key", "term"]).groupBy("text_key", "term").agg(
+        F.max("disclosure").alias("disclosure")).groupBy("text_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("own"))
+    spellings = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))),
+                         lambda w: F.map_contains_key("own", F.lower(w)))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join("spellings", "|"),
+                       F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    places = F.filter(_located(F.col("text"), pattern), lambda w: ~F.exists(
+        "spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return holders.join(own, "text_key").withColumn("spellings", spellings).where(F.size("spellings") > 0).select(
+        "text_key", F.transform(places, lambda w: F.struct(
+            w["start"].alias("start"), w["end"].alias("end"),
+            F.element_at("own", F.lower(w["value"])).alias("disclosure"))).alias("terms"))
 
 
 def _scan(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """The rows' base spans, stored without the texts, and the disclosing terms."""
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-    def begin(s: Column) -> Column:
-        return F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-
-    found = texts.select("id", "text", F.md5("text").alias("text_key"), base_spans(F.col("text")).alias("spans"))
+    """The rows' base spans, stored with the texts that have any, and the disclosing terms."""
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
+        "text_key", F.md5("text"))
+    found = texts.withColumn("spans", base_spans(F.col("text")))
     found = materialize(found.select(
         "id", "text_key", F.transform("spans", lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"),
-        F.transform("spans", lambda s: F.struct(
-            F.concat_ws(":", s["kind"], s["value"]).alias("entity"), begin(s).alias("begin"),
-            F.substring(F.col("text"), begin(s) + 1, s["end"] + CONTEXT_CHARS - begin(s)).alias("context")))
-        .alias("contexts")), "personal-data")
+        F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"]))).alias("entities"),
+        F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal-data")
     return found, materialize(_disclosing_terms(texts, found), "disclosing-places")
 
 
@@ -151,13 +177,7 @@ def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     extra = F.transform(F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,disclosure:double>>")),
                         lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.when(
                             t["disclosure"] >= REMOVE_FROM, "").otherwise("[term]").alias("new")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    # Of a span that begins inside the one before it, the rest goes too.
-    clean = F.aggregate(F.array_sort(F.concat(spans, extra)), start, lambda done, s: F.when(
-        s["end"] <= done["at"], done).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(done["text"], F.substring(
-                text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), s["new"]).alias("text"))),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.lit(2**31 - 1))))
+    clean = _replaced(text, F.concat(spans, extra))
     whole = docs.select(F.struct(*docs.columns).alias("whole"),
                         F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
     return whole.join(terms, "text_key", "left").select(*[

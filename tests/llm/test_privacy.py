@@ -62,6 +62,14 @@ def test_overlapping_data_goes_whole(spark):
     assert {r.doc_id: r.text for r in without_personal_data(docs).collect()} == dict(enumerate(texts.values()))
 
 
+def test_copies_hide_no_telling_word(spark):
+    # Made-up name and address: four texts name them, one of them in 500 copies.
+    texts = [f"{w} Quillon q@mail.example" for w in ("red", "green", "blue", *["white"] * 500)]
+    texts += [f"other text {i}" for i in range(400)]
+    found = personal_data(spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert all([s.kind for s in r.spans] == (["email", "term"] if r.doc_id < 503 else []) for r in found)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert personal_data(docs).count() == 0 and without_personal_data(docs).count() == 0
