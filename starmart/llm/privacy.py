@@ -29,7 +29,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-WORD = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]{2,39}+(?![\p{L}\p{M}\p{N}])"
+WORD = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]*+(?![\p{L}\p{M}\p{N}])"
 #: Different texts that must hold both a word and an entity before they count as evidence.
 MIN_TEXTS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9

@@ -70,6 +70,15 @@ def test_copies_hide_no_telling_word(spark):
     assert all([s.kind for s in r.spans] == (["email", "term"] if r.doc_id < 503 else []) for r in found)
 
 
+def test_telling_words_go_wherever_they_stand(spark):
+    # Made-up names and an address, far apart in the same documents.
+    far = "plain words " * 20
+    rows = [(i, f"Wu, {far}{i} q@mail.example {far} WU and Quillon", None, 1) for i in range(5)]
+    rows += [(100 + i, f"{far}{i} and", None, 1) for i in range(100)]
+    clean = {r.doc_id: r.text for r in without_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert clean[3] == f", {far}3 [email] {far}  and " and clean[103] == rows[8][1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert personal_data(docs).count() == 0 and without_personal_data(docs).count() == 0
