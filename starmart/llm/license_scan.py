@@ -4,10 +4,16 @@ Texts that differ only in case, punctuation, white space, copyright lines or
 equivalent spellings have the same canonical form. Whole documents and whole
 lines are reduced to it, and the digests are joined with those of known
 texts. All steps are SQL expressions.
+
+Whole texts are known of MIT, ISC, 0BSD, BSD-2-Clause, BSD-3-Clause and the
+licences in the folder ``licenses``, one file each. A BSD text that names its
+owner in the conditions or the disclaimer is not recognised.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +31,23 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 #: Public licence texts and the notices that name a licence, by SPDX identifier.
 KNOWN = [
     ("MIT", """MIT License
@@ -41,6 +64,8 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
     ("ISC", "ISC License\n" + _PERMISSION + """, provided that the above copyright notice and this permission notice
 appear in all copies.""" + _DISCLAIMER),
     ("0BSD", "BSD Zero Clause License\n" + _PERMISSION + "." + _DISCLAIMER),
+    ("BSD-2-Clause", "BSD 2-Clause License\n" + _BSD + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", "BSD 3-Clause License\n" + _BSD + _NO_ENDORSEMENT + _BSD_DISCLAIMER),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -50,13 +75,29 @@ appear in all copies.""" + _DISCLAIMER),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
 
+#: Lines that may stand in place of a text's first line; it may also be missing.
+HEADINGS = {
+    "MIT": ["", "MIT", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["", "ISC", "The ISC License", "The ISC License (ISC)", "ISC License (ISC)"],
+    "0BSD": ["", "Zero-Clause BSD", "BSD Zero-Clause License (0BSD)", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["", "The BSD 2-Clause License", "BSD License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["", "The BSD 3-Clause License", "BSD License", "New BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+}
+#: Appendices on how to apply a licence follow this line and are often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Known texts up to this number, about 10 MB of digests, are sent to every task.
 MAX_BROADCAST = 100_000
 
 
 def canonical(text: Column) -> Column:
     """The text's words in lower case, without copyright lines."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+    # Without a year, "(c)" alone may be an item of a list and "copyright" the middle of a sentence.
+    text = F.regexp_replace(
+        F.lower(text), r"(?m)^[^\p{L}\n]*(?:(?:copyright|\(c\)|©)[^\n]*\d{4}|copyright[^\p{L}\n]*(?:\(c\)|©)|©)[^\n]*$"
+        r"|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
     for spelling, usual in SAME_WORDS.items():
         text = F.replace(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f" {spelling} "), F.lit(f" {usual} "))
@@ -65,7 +106,16 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """``KNOWN`` under all headings, and the texts of the folder ``licenses`` with and without appendix."""
+    rows = list(KNOWN)
+    for name, text in KNOWN:
+        if "\n" in text:
+            rows += [(name, heading + "\n" + text.split("\n", 1)[1]) for heading in HEADINGS[name]]
+    for file in (resources.files("starmart.llm") / "licenses").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        rows += [(name, text), (name, terms), (name, terms + end)]
+    return spark.createDataFrame(rows, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,5 +1,8 @@
 """Licence texts are found in any spelling, other texts are left alone."""
 
+from pathlib import Path
+
+from starmart.llm import license_scan
 from starmart.llm.license_scan import KNOWN, known_licenses, scan_licenses
 
 SCHEMA = "doc_id long, text string, license string, lines int"
@@ -18,6 +21,21 @@ def test_finds_texts_and_notices(spark):
     assert {r.doc_id: r.notices for r in out if r.notices} == {7: ["CC-BY-NC-4.0", "MIT"]}
 
 
+def test_whole_texts_in_their_usual_forms(spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    whole = {f.stem: f.read_text(encoding="utf-8") for f in folder.iterdir()}
+    body = KNOWN[0][1].split("\n", 1)[1]
+    bsd = next(text for name, text in KNOWN if name == "BSD-3-Clause").split("\n", 1)[1]
+    # Made-up copyright lines.
+    rows = [*whole.items(), ("Apache-2.0", whole["Apache-2.0"].split("APPENDIX")[0]), ("MIT", body),
+            ("MIT", "The MIT License (MIT)\n\nCopyright (c) Example Corporation.\n\n" + body),
+            ("BSD-3-Clause", "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n" + bsd),
+            (None, whole["Apache-2.0"].replace("(c) You must retain", "(c) You need not retain"))]
+    docs = spark.createDataFrame([(i, text, None, 1) for i, (_, text) in enumerate(rows)], SCHEMA)
+    found = {r.doc_id: r.license for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "x", 1)], SCHEMA)
     assert scan_licenses(docs.limit(0), known_licenses(spark)).count() == 0
