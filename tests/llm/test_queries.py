@@ -24,6 +24,12 @@ def test_other_tables(spark):
     assert queries.token_counts(spark, folder).count() > 1000
 
 
+def test_packed_pieces_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    pieces = corpus_pipeline.pack(spark, docs, "").collect()
+    assert len(pieces) == 2 and all(len(r.ids) == 4 * r.length for r in pieces)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pipeline(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet")
