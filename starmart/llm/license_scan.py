@@ -131,12 +131,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     longest = digests.agg(F.max(F.char_length("form"))).first()[0] or 0
     digests = digests.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # Only lines that can be as short as the longest known text are worth a digest.
-    lines = F.filter(F.split(text, "\n"), lambda line: F.char_length(line).between(1, 4 * longest))
+    # Only lines whose words are no longer than the longest known text are worth a digest.
+    lines = F.filter(F.transform(F.split(text, "\n"), canonical), lambda form: F.char_length(form).between(1, longest))
     rows = materialize(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.sha2(canonical(text), 256).alias("text_digest"),
-        F.array_distinct(F.transform(lines, lambda line: F.unhex(F.sha2(canonical(line), 256)))).alias("lines")),
+        F.array_distinct(F.transform(lines, lambda form: F.unhex(F.sha2(form, 256)))).alias("lines")),
         "text-digests")
     if digests.count() <= MAX_BROADCAST:
         digests = F.broadcast(digests)

@@ -36,6 +36,11 @@ def test_whole_texts_in_their_usual_forms(spark):
     assert found == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def test_padded_notice(spark):
+    docs = spark.createDataFrame([(1, "Released under" + " " * 200_000 + "the MIT License.", None, 1)], SCHEMA)
+    assert scan_licenses(docs, known_licenses(spark)).first().notices == ["MIT"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "x", 1)], SCHEMA)
     assert scan_licenses(docs.limit(0), known_licenses(spark)).count() == 0
