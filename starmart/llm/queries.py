@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.chunked_bpe import encode_and_decode
 from starmart.llm.exact_dedup import copy_groups
+from starmart.llm.filter_audit import filter_interactions
 from starmart.llm.license_scan import known_licenses, scan_licenses
+from starmart.llm.line_dedup import without_repeated_lines
 from starmart.llm.near_copies import near_copy_groups
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.packing import pack_documents
@@ -104,3 +106,14 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are a licence text, and those with lines that name one."""
     return scan_licenses(_table(spark, folder, "documents"), known_licenses(spark))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in all 120 orders."""
+    return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the texts without the lines that ten documents share."""
+    return without_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
