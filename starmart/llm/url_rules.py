@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     # A host with many pages is spread over several ranges; its rules come first.
     ranges = materialize(urls.union(limits).repartitionByRange("key", "turn", "spread").withColumn(
         "part", F.spark_partition_id()), "url-ranges")
-    labels = F.split(F.rtrim(F.lit("."), F.col("first")), r"\.")
+    labels = F.split(F.rtrim(F.col("first"), F.lit(".")), r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)),
                         lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "."), F.lit(".")))
     opened = ranges.groupBy("part").agg(F.min("key").alias("first")).select("part", F.explode(above).alias("key")).join(

@@ -35,3 +35,18 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "host string, path string, verdict string")
     assert judge_urls(spark.createDataFrame([], SCHEMA), none).count() == 0
     assert judge_urls(spark.createDataFrame([(1, "http://a.net/", "", 1)], SCHEMA), none).first().verdict == "allow"
+
+
+def test_rules_reach_later_ranges(spark):
+    """A rule that opened in one range covers the hosts of the ranges after it."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        urls = [f"http://h{i % 700}.{'a.' if i % 3 else ''}example.{'net' if i % 5 else 'com'}/{('en/', 'de/', 'fr/')[i % 3]}{i}"
+                for i in range(3000)]
+        pages = spark.createDataFrame([(i, u, "k", 1) for i, u in enumerate(urls)], SCHEMA)
+        out = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {tuple(r) for r in out} == {(i, *_expected(u)) for i, u in enumerate(urls)}
