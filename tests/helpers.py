@@ -18,9 +18,9 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(source_dir: str, tables=FEEDS) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in FEEDS:
+    for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 
