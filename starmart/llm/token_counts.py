@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,20 @@ from starmart.llm.tokens import small_batches
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 #: How the tokenizer of that vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the splitting pattern can't take in one step.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. Very long white space is encoded apart, without its last
+    character if text follows: the pattern splits it there as well."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
 
 
 @functools.lru_cache(maxsize=1)
@@ -75,7 +90,7 @@ def tokens_by_line(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for row, text in enumerate(batch.column(1).to_pylist()):
                 text = text or ""
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
-                ends = np.cumsum(lengths[np.array(encoding.encode_ordinary(text), dtype=np.int64)])
+                ends = np.cumsum(lengths[np.array(encode(encoding, text), dtype=np.int64)])
                 lines = np.flatnonzero(data == 10) + 1
                 if not len(lines) or lines[-1] < len(data):
                     lines = np.append(lines, len(data))

@@ -4,6 +4,7 @@ import os
 
 from tokenizers import Tokenizer
 
+from starmart.llm import token_counts
 from starmart.llm.token_counts import tokens_by_line
 
 SCHEMA = "doc_id long, text string, line string, start int"
@@ -36,3 +37,12 @@ def test_characters_and_empty_table(spark):
     out = tokens_by_line(spark.createDataFrame([(1, "é😀\n日本", "x", 1)], SCHEMA)).collect()
     assert [(r.start, r.end) for r in out] == [(0, 3), (3, 5)]
     assert tokens_by_line(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_very_long_white_space(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, "a" + " " * 60_000 + "b")], "doc_id long, text string")
+    out = {r.doc_id: r for r in tokens_by_line(docs).collect()}
+    assert out[1].end == 2_000_002 and out[1].n_tokens > 1000
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.BYTE_RANKS), "rb") as file:
+        encoding, _ = token_counts._encoding(file.read(), token_counts.SPLIT_PATTERN)
+    assert out[2].n_tokens == len(encoding.encode_ordinary("a" + " " * 60_000 + "b"))
