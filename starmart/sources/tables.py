@@ -51,18 +51,20 @@ def stage(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFra
     return replace_table(df, path, partition_by)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once to a fresh folder under the session's checkpoint
     folder and return it read back.
 
     Later steps that use the rows more than once (a count and a join, say)
     then read the files instead of recomputing the plan twice, and the
     lineage is cut, so a lost executor does not force a recomputation from
-    the raw feeds.
+    the raw feeds. A writing task holds a row group in memory;
+    ``row_group_bytes`` makes them smaller than Parquet's default.
     """
     from starmart.session import job_folder
     path = job_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    writer = df.write if row_group_bytes is None else df.write.option("parquet.block.size", row_group_bytes)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
