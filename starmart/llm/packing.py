@@ -26,6 +26,8 @@ from starmart.sources.tables import materialize
 
 #: Lengths are rounded up to this many tokens in the program, which costs 0.4 % of padding.
 LENGTH_STEP = 8
+#: Token ids are stored in small row groups, as each task that writes them holds one.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -85,7 +87,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``capacity`` must be a multiple of ``LENGTH_STEP``.
     """
     pieces = materialize(
-        token_pieces(docs, id_col, text_col, tokenizer, end_id, capacity, with_ids), "token-pieces")
+        token_pieces(docs, id_col, text_col, tokenizer, end_id, capacity, with_ids), "token-pieces", ROW_GROUP_BYTES)
     counts = pieces.groupBy("size_class", "part").count()
     found = {r.size_class: r.n for r in
              counts.groupBy("size_class").agg(F.sum("count").alias("n")).collect()}

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words whose ids a Python worker keeps, about 180 MB of them at most.
-MAX_CACHED_WORDS = 700_000
+#: Words whose ids a task keeps besides those of the current texts, about 30 MB of them.
+MAX_CACHED_WORDS = 200_000
 #: Words encoded by one call; a call costs more than a word.
 WORDS_PER_CALL = 500
 #: A control character that stands between them; words that hold it are encoded alone.
@@ -77,8 +77,9 @@ class TextEncoder:
     """Encodes whole UTF-8 texts to little-endian 32-bit ids.
 
     Natural text repeats its words, so where the tokenizer allows it each
-    distinct word is encoded once and looked up afterwards. The word table is
-    emptied when it reaches its bound, which costs time but changes no id.
+    distinct word is encoded once and looked up afterwards. When the word table
+    reaches its bound, only the words of the current texts stay: frequent words
+    are among them, and most others never occur again.
     """
 
     def __init__(self, spec: str):
@@ -120,10 +121,11 @@ class TextEncoder:
         """The ids of each text; a missing text counts as empty."""
         if not self.by_word:
             return self._ids([(t or b"").decode("utf-8", "replace") for t in texts])
-        if len(self.words) > MAX_CACHED_WORDS:
-            self.words.clear()
         split = [self._lower(t or b"").split() for t in texts]
-        self._learn(list(set().union(*split).difference(self.words)))
+        distinct = set().union(*split)
+        if len(self.words) > MAX_CACHED_WORDS:
+            self.words = {w: ids for w, ids in self.words.items() if w in distinct}
+        self._learn([w for w in distinct if w not in self.words])
         find = self.words.__getitem__
         return [b"".join(map(find, words)) for words in split]
 
