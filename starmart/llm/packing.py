@@ -121,9 +121,13 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                           F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     before = Window.partitionBy("sequence_id").orderBy(
         F.desc("size_class"), "part", "nth").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        pieces.join(ranks, ["size_class", "part"])
+    place = ["size_class", "part", "nth"]
+    placed = (
+        pieces.drop("ids").join(ranks, ["size_class", "part"])
         .withColumn("sequence_id", sequence_of("size_class", F.col("before") + F.col("nth")))
         .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .drop("size_class", "part", "nth", "before")
+        .drop("before")
     )
+    if with_ids:  # joined last, so the ids move once
+        placed = placed.join(pieces.select(*place, "ids"), place)
+    return placed.select(*[c for c in pieces.columns if c not in place], "sequence_id", "offset")
