@@ -55,9 +55,7 @@ def hierarchy_rollup(star: DataFrame, levels: Sequence[str],
                      measures: Sequence[str] = MEASURES) -> DataFrame:
     """All prefixes of one hierarchy (e.g. year > quarter > month > day)
     plus the grand total, with ``grouping_id``."""
-    return star.rollup(*levels).agg(F.grouping_id().cast("int").alias("grouping_id"),
-                                    *[measure(m) for m in measures]) \
-        .select(*levels, "grouping_id", *measures)
+    return cross_hierarchies(star, [levels], measures)
 
 
 def hierarchy_prefixes(levels: Sequence[str]) -> list[list[str]]:

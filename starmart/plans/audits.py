@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import date_of_key
 from starmart.plans import warehouse as W
 from starmart.plans.quality import usable_headers
 from starmart.sources.feeds import SalesFeeds
@@ -35,12 +36,13 @@ def fact_versions(feeds: SalesFeeds, dims: W.Dimensions, lo: int, hi: int) -> Da
         .join(versions, "customer_key")
 
 
-def audit_trail(feeds: SalesFeeds, dims: W.Dimensions, calendar: DataFrame, lo: int, hi: int,
-                month: int | None = None) -> DataFrame:
+def audit_trail(feeds: SalesFeeds, dims: W.Dimensions, lo: int, hi: int, month: int | None = None) -> DataFrame:
     """Facts of customers ``lo`` to ``hi`` with their version and calendar
-    date, optionally for one month number of any year."""
-    cal = calendar.select("time_key", "time_date", "time_year", "time_month")
+    date, optionally for one month number of any year. The date follows from
+    its key, so sales after the stored calendar's last day are listed too."""
+    day = date_of_key(F.col("time_key"))
+    rows = fact_versions(feeds, dims, lo, hi).withColumns(
+        {"time_date": day, "time_year": F.year(day), "time_month": F.month(day)})
     if month is not None:
-        cal = cal.where(F.col("time_month") == month)
-    rows = fact_versions(feeds, dims, lo, hi).join(F.broadcast(cal), "time_key")
+        rows = rows.where(F.col("time_month") == month)
     return rows.select(*AUDIT_COLUMNS, "time_date", "time_year", "time_month")

@@ -17,8 +17,11 @@ from starmart.functions.calendar import ntz
 from starmart.operators import checks as K
 from starmart.operators import cube as C
 from starmart.plans import audits as A
+from starmart.plans import cube_counts as CC
+from starmart.plans import cube_grains as CG
 from starmart.plans import cube_refresh as CR
 from starmart.plans import history as H
+from starmart.plans import known_facts as KF
 from starmart.plans import maintenance as M
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
@@ -366,15 +369,13 @@ def fact_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_version_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit of customers 1-5 restricted to March of any year."""
     feeds = _feeds(spark, source_dir)
-    return A.audit_trail(feeds, W.build_dimensions(feeds), W.build_calendar(spark),
-                         *CUSTOMER_AUDIT_RANGE, month=3)
+    return A.audit_trail(feeds, W.build_dimensions(feeds), *CUSTOMER_AUDIT_RANGE, month=3)
 
 
 def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts of customers 1 to 5 with their version and calendar date."""
     feeds = _feeds(spark, source_dir)
-    return A.audit_trail(feeds, W.build_dimensions(feeds), W.build_calendar(spark),
-                         *CUSTOMER_AUDIT_RANGE)
+    return A.audit_trail(feeds, W.build_dimensions(feeds), *CUSTOMER_AUDIT_RANGE)
 
 
 # ---- sales ---------------------------------------------------------------------------------
@@ -592,6 +593,33 @@ def cube_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.materialize_cube(_star(spark, source_dir), f"{folder}/cube_cells")
 
 
+def cube_grain_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the six grains of the cube that save the most reading, and list for
+    every grain which of them answers it."""
+    return CG.store_best_grains(_star(spark, source_dir), job_folder(spark, "cube_grain_selection"))
+
+
+def cube_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers and sales of every cube cell, from stored finest cells."""
+    path = f"{job_folder(spark, 'cube_distinct_counts')}/buyers"
+    CC.store_buyers(_star(spark, source_dir), path)
+    return CC.distinct_counts(spark, path)
+
+
+def fact_known_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact that was ever known, with the time during which it was, stored
+    so that a report can be repeated as of any date."""
+    feeds = _feeds(spark, source_dir)
+    facts = KF.known_facts(feeds, W.build_dimensions(feeds))
+    return KF.store_known_facts(facts, f"{job_folder(spark, 'fact_known_history')}/known_facts")
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each month when it closed, and how late and corrected sales changed it."""
+    feeds = _feeds(spark, source_dir)
+    return KF.restatements(KF.known_facts(feeds, W.build_dimensions(feeds)))
+
+
 def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the header feed into the fact table and return the facts."""
     from starmart.streaming.fact_stream import run_fact_stream

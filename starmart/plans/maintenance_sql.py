@@ -45,3 +45,45 @@ FROM (SELECT quantity, total_price, discount,
                      CAST(sale_period AS VARCHAR)]) AS member
       FROM fact_wide)
 GROUP BY report, member"""
+
+CUBE_DISTINCT_COUNTS_SQL = WAREHOUSE_CTES + """
+SELECT time_year, time_quarter, time_month, time_day, customer_state, customer_name,
+       CAST(grouping(time_year, time_quarter, time_month, time_day, customer_state, customer_name)
+            AS INTEGER) AS grouping_id,
+       count(DISTINCT id_customer) AS customers, count(DISTINCT id_sale) AS sales
+FROM star
+GROUP BY ROLLUP (time_year, time_quarter, time_month, time_day),
+         ROLLUP (customer_state, customer_name)
+HAVING count(*) > 0"""
+
+_KNOWN_CTES = """, versions AS (
+    SELECT id_sale, id_seller, id_customer, sale_date, recorded_at AS known_from,
+           lead(recorded_at) OVER w AS known_until, min(recorded_at) OVER (PARTITION BY id_sale) AS first_known
+    FROM (SELECT DISTINCT * FROM sale_headers) WINDOW w AS (PARTITION BY id_sale ORDER BY recorded_at)),
+known AS (
+    SELECT v.id_sale, s.seller_key, c.customer_key, p.product_key,
+           CAST(datediff('day', DATE '1970-01-01', CAST(v.sale_date AS DATE)) + 1 AS BIGINT) AS time_key,
+           l.quantity, l.unit_price, l.total_price, l.discount,
+           CAST(year(v.sale_date) * 100 + month(v.sale_date) AS INTEGER) AS sale_period,
+           v.known_from, v.known_until, v.first_known
+    FROM versions v JOIN line_checked l ON l.id_sale = v.id_sale AND l.rule IS NULL
+    JOIN dim_seller s ON s.id_seller = v.id_seller AND v.sale_date >= s.validity_start_date
+         AND (s.validity_end_date IS NULL OR v.sale_date < s.validity_end_date)
+    JOIN dim_customer c ON c.id_customer = v.id_customer AND v.sale_date >= c.validity_start_date
+         AND (c.validity_end_date IS NULL OR v.sale_date < c.validity_end_date)
+    JOIN dim_product p ON p.id_product = l.id_product AND v.sale_date >= p.validity_start_date
+         AND (p.validity_end_date IS NULL OR v.sale_date < p.validity_end_date))"""
+FACT_KNOWN_HISTORY_SQL = WAREHOUSE_CTES + _KNOWN_CTES + " SELECT * EXCLUDE (first_known) FROM known"
+REVENUE_RESTATEMENTS_SQL = WAREHOUSE_CTES + _KNOWN_CTES + """, closing AS (
+    SELECT *, make_timestamp(sale_period // 100, sale_period % 100, 1, 0, 0, 0) + INTERVAL 1 MONTH AS k FROM known),
+sums AS (
+    SELECT sale_period,
+           coalesce(sum(total_price) FILTER (known_from < k AND (known_until IS NULL OR known_until >= k)), 0) AS reported,
+           coalesce(sum(total_price) FILTER (known_until IS NULL AND first_known >= k), 0) AS late,
+           coalesce(sum(total_price) FILTER (known_until IS NULL), 0) AS now
+    FROM closing
+    WHERE known_until IS NULL OR (known_from < k AND known_until >= k)
+    GROUP BY sale_period)
+SELECT sale_period, CAST(reported AS DECIMAL(38,2)) AS reported_revenue, CAST(late AS DECIMAL(38,2)) AS late_revenue,
+       CAST(now - reported - late AS DECIMAL(38,2)) AS corrected_revenue, CAST(now AS DECIMAL(38,2)) AS current_revenue
+FROM sums"""

@@ -127,11 +127,12 @@ def with_sale_keys(facts: DataFrame) -> DataFrame:
 
 def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None = None,
               attributes: bool = False, headers: DataFrame | None = None,
-              lines: DataFrame | None = None) -> DataFrame:
+              lines: DataFrame | None = None, carried: Iterable[str] = ()) -> DataFrame:
     """Facts with keys, metrics, period and (optionally) the attributes of
     the versions they point to. ``headers`` overrides the current headers
     (streaming loads and audits pass a subset); ``lines`` overrides the
-    prepared lines of ``fact_lines`` (a stream prepares them once).
+    prepared lines of ``fact_lines`` (a stream prepares them once). ``carried``
+    names further header columns to keep.
 
     A header whose customer or seller occurs in no snapshot has no version
     to join, and a line whose product is in no catalog snapshot has none
@@ -148,7 +149,7 @@ def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None
     customer_take = ["customer_key"] + (list(CUSTOMER_DIM.tracked) if attributes else [])
     product_take = ["product_key"] + (["product_name"] if attributes else [])
 
-    sales = headers.select("id_sale", "id_seller", "id_customer", "sale_date")
+    sales = headers.select("id_sale", "id_seller", "id_customer", "sale_date", *carried)
     sales = point_in_time_join(sales, dims.seller, "id_seller", "sale_date", seller_take)
     sales = point_in_time_join(sales, dims.customer, "id_customer", "sale_date", customer_take)
     if lines is None:

@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from starmart.sources.feeds import FEED_SCHEMAS, SalesFeeds
+
 FEEDS = ("customer_snapshots", "product_catalog", "seller_roster", "sale_headers",
          "sale_details", "monthly_targets", "state_codes")
 
@@ -83,3 +85,8 @@ def assert_same_rows(actual, expected, rel=1e-9, label=""):
 def assert_matches_sql(df, con, sql, rel=1e-9, label=""):
     expected = [tuple(r) for r in con.execute(sql).fetchall()]
     assert_same_rows(rows_of(df), expected, rel, label)
+
+
+def small_feeds(spark, **rows):
+    """Feeds of a few rows each, given by table name in the order of their columns."""
+    return SalesFeeds(*[spark.createDataFrame(rows.get(name, []), FEED_SCHEMAS[name]) for name in FEEDS])

@@ -105,6 +105,9 @@ CASES = {
     "customer_status_upgrade": (jobs.customer_status_upgrade, hsql.CUSTOMER_STATUS_UPGRADE_SQL),
     "cube_incremental_refresh": (jobs.cube_incremental_refresh, msql.CUBE_INCREMENTAL_REFRESH_SQL),
     "warehouse_reports_from_store": (jobs.warehouse_reports_from_store, msql.WAREHOUSE_REPORTS_FROM_STORE_SQL),
+    "cube_distinct_counts": (jobs.cube_distinct_counts, msql.CUBE_DISTINCT_COUNTS_SQL),
+    "fact_known_history": (jobs.fact_known_history, msql.FACT_KNOWN_HISTORY_SQL),
+    "revenue_restatements": (jobs.revenue_restatements, msql.REVENUE_RESTATEMENTS_SQL),
     "streaming_fact_load": (jobs.streaming_fact_load, msql.STREAMING_FACT_LOAD_SQL),
 }
 
