@@ -628,3 +628,13 @@ def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = M.WarehouseLayout(folder)
     return run_fact_stream(feeds, W.build_dimensions(feeds), layout,
                            f"{source_dir}/sale_headers.parquet*", f"{folder}/_checkpoint")
+
+
+def streaming_two_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream sale headers and sale lines into the fact table and return the facts."""
+    from starmart.streaming.two_feeds import run_two_feed_stream
+    feeds = _feeds(spark, source_dir)
+    folder = job_folder(spark, "streaming_two_feed_load")
+    return run_two_feed_stream(feeds, W.build_dimensions(feeds), M.WarehouseLayout(folder),
+                               f"{source_dir}/sale_headers.parquet*", f"{source_dir}/sale_details.parquet*",
+                               f"{folder}/_checkpoint")

@@ -108,6 +108,7 @@ CASES = {
     "cube_distinct_counts": (jobs.cube_distinct_counts, msql.CUBE_DISTINCT_COUNTS_SQL),
     "fact_known_history": (jobs.fact_known_history, msql.FACT_KNOWN_HISTORY_SQL),
     "revenue_restatements": (jobs.revenue_restatements, msql.REVENUE_RESTATEMENTS_SQL),
+    "streaming_two_feed_load": (jobs.streaming_two_feed_load, msql.STREAMING_FACT_LOAD_SQL),
     "streaming_fact_load": (jobs.streaming_fact_load, msql.STREAMING_FACT_LOAD_SQL),
 }
 
