@@ -96,9 +96,10 @@ def in_periods(ts: Column | str, periods) -> Column:
 
 
 def parse_dmy(text: Column | str) -> Column:
-    """Read day-first date strings such as ``31/01/2016``."""
+    """Read day-first date strings such as ``31/01/2016``; null where they name no
+    day of the calendar."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.to_timestamp_ntz(c, F.lit("dd/MM/yyyy"))
+    return F.try_to_date(c, "dd/MM/yyyy").cast("timestamp_ntz")
 
 
 def add_milliseconds(ts: Column, n: int) -> Column:

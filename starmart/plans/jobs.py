@@ -22,6 +22,7 @@ from starmart.plans import cube_grains as CG
 from starmart.plans import cube_refresh as CR
 from starmart.plans import history as H
 from starmart.plans import known_facts as KF
+from starmart.plans import load_history as LH
 from starmart.plans import maintenance as M
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
@@ -269,6 +270,11 @@ def geographic_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.geographic_distribution(_star(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products sold in the same sale, and how much more often than by chance."""
+    return R.bought_together(_star(spark, source_dir))
+
+
 def measure_target(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum of KPI targets for June, July and August."""
     return R.kpi_measure(_kpi(spark, source_dir), "target", [6, 7, 8])
@@ -593,6 +599,14 @@ def cube_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.materialize_cube(_star(spark, source_dir), f"{folder}/cube_cells")
 
 
+def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse load by load and return the log: what each load changed
+    in each table, and when it ran."""
+    layout = M.WarehouseLayout(job_folder(spark, "warehouse_load_history"))
+    LH.load_all(_feeds(spark, source_dir), layout)
+    return spark.read.parquet(layout.table("load_log"))
+
+
 def cube_grain_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the six grains of the cube that save the most reading, and list for
     every grain which of them answers it."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators import cube as C
 from starmart.operators.dedup import latest_version
 from starmart.operators.ranking import small_ordered, top_n, with_position
+from starmart.sources.tables import materialize
 
 TIME_LEVELS = ("time_year", "time_quarter", "time_month", "time_day")
 GEO_LEVELS = ("customer_state", "customer_name")
@@ -223,3 +224,23 @@ def report_totals(star: DataFrame) -> DataFrame:
                        for report, member in members.items()])
     rows = star.select(F.explode(copies).alias("_m"), "quantity", "total_price", "discount")
     return C.cube_slice(rows.select("_m.*", "quantity", "total_price", "discount"), ["report", "member"])
+
+
+def bought_together(star: DataFrame) -> DataFrame:
+    """Pairs of products that occur in the same sale, the smaller id first, with
+    the numbers of sales that hold both and each, and ``lift``: how many times more
+    often than by chance they are sold together.
+
+    Facts are grouped by sale once, into the set of its products, which is at most
+    the catalog. Pairs are counted within each task before they are shuffled."""
+    baskets = materialize(star.groupBy("id_sale").agg(F.array_sort(F.collect_set("id_product")).alias("products")), "baskets")
+    later = F.transform("products", lambda a, at: F.transform(
+        F.slice("products", at + 2, F.size("products")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    pairs = baskets.select(F.explode(F.flatten(later)).alias("pair")).groupBy("pair").agg(F.count("*").alias("sales_together"))
+    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("sales"))
+    of = {c: single.select(F.col("product").alias(f"id_product_{c}"), F.col("sales").alias(f"sales_{c}")) for c in "ab"}
+    chance = F.col("sales_a").cast("double") * F.col("sales_b") / F.lit(baskets.count())
+    return pairs.select(F.col("pair.a").alias("id_product_a"), F.col("pair.b").alias("id_product_b"), "sales_together") \
+        .join(of["a"], "id_product_a").join(of["b"], "id_product_b") \
+        .select("id_product_a", "id_product_b", "sales_together", "sales_a", "sales_b",
+                (F.col("sales_together") / chance).alias("lift"))

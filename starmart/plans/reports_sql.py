@@ -177,3 +177,12 @@ SELECT CAST(sum(target) AS DECIMAL(38,2)) AS target FROM kpi WHERE month IN (6,
 MEASURE_TOTAL_REVENUE_SQL = WAREHOUSE_CTES + """
 SELECT CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue FROM kpi
 WHERE month IN (6, 7, 8)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = WAREHOUSE_CTES + """, sold AS (SELECT DISTINCT id_sale, id_product FROM star),
+single AS (SELECT id_product, count(*) AS sales FROM sold GROUP BY id_product),
+pairs AS (
+    SELECT a.id_product AS id_product_a, b.id_product AS id_product_b, count(*) AS sales_together
+    FROM sold a JOIN sold b ON a.id_sale = b.id_sale AND a.id_product < b.id_product GROUP BY ALL)
+SELECT p.*, a.sales AS sales_a, b.sales AS sales_b,
+       sales_together::DOUBLE * (SELECT count(DISTINCT id_sale) FROM star) / (a.sales * b.sales) AS lift
+FROM pairs p JOIN single a ON a.id_product = id_product_a JOIN single b ON b.id_product = id_product_b"""

@@ -109,6 +109,7 @@ CASES = {
     "fact_known_history": (jobs.fact_known_history, msql.FACT_KNOWN_HISTORY_SQL),
     "revenue_restatements": (jobs.revenue_restatements, msql.REVENUE_RESTATEMENTS_SQL),
     "streaming_two_feed_load": (jobs.streaming_two_feed_load, msql.STREAMING_FACT_LOAD_SQL),
+    "products_bought_together": (jobs.products_bought_together, rsql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "streaming_fact_load": (jobs.streaming_fact_load, msql.STREAMING_FACT_LOAD_SQL),
 }
 
