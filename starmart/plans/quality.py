@@ -104,20 +104,21 @@ def _first_rule(names: list[str]) -> Column:
 LINE_RULES = ("null_required", "orphan_sale", "orphan_product", "duplicate_key")
 
 
-def distinct_lines(details: DataFrame) -> DataFrame:
+def distinct_lines(details: DataFrame, bucketed: bool = False) -> DataFrame:
     """Distinct sale lines with ``copies`` and ``variants`` (distinct rows of
     the same product and sale). Lines are partitioned once, by sale, which
-    collapsing repeats, the variant count and the joins to headers reuse."""
-    rows = distinct_with_copies(details.repartition("id_sale"), "copies")
+    collapsing repeats, the variant count and the joins to headers reuse; lines
+    of a table that is ``bucketed`` by sale are partitioned already."""
+    rows = distinct_with_copies(details if bucketed else details.repartition("id_sale"), "copies")
     return with_key_count(rows, ["id_sale", "id_product"], "variants")
 
 
-def fact_lines(details: DataFrame) -> DataFrame:
+def fact_lines(details: DataFrame, bucketed: bool = False) -> DataFrame:
     """Lines the fact build can take before its joins: a discount and an
     unambiguous (product, sale) pair. The remaining line rules (the sale
     and the product exist) are implied by the fact's inner joins to a
     current header and to a product version, so they need no pass here."""
-    rows = distinct_lines(details)
+    rows = distinct_lines(details, bucketed)
     return rows.where(F.col("discount").isNotNull() & (F.col("variants") == 1)) \
         .select(*details.columns)
 

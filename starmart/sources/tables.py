@@ -99,17 +99,22 @@ def partition_filter(col: str, values: Iterable[int]):
     return F.col(col).isin(sorted({int(v) for v in values}))
 
 
-def create_tables(spark: SparkSession, database: str, schemas: dict[str, T.StructType],
-                  location: str) -> list[str]:
+def create_tables(spark: SparkSession, database: str, schemas: dict[str, T.StructType], location: str,
+                  bucketed_by: dict[str, str] | None = None, buckets: int = 16) -> list[str]:
     """Create a namespace and an empty, typed parquet table per schema, each
-    stored under ``location``. Existing tables are left as they are."""
+    stored under ``location``. Existing tables are left as they are.
+
+    ``bucketed_by`` names the column that a table's rows are dealt out by. Tables
+    with equal ``buckets`` on the column that joins them join without a shuffle."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for name, schema in schemas.items():
         full = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", path=f"{location.rstrip('/')}/{name}",
-                                      source="parquet", schema=schema)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        key = (bucketed_by or {}).get(name)
+        dealt = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS" if key else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet {dealt} "
+                  f"LOCATION '{location.rstrip('/')}/{name}'")
         names.append(full)
     return names
 
