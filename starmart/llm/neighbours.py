@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import materialize
 
-PIVOTS = 128
-POSTED, READ = 8, 24
+#: A vector is posted in 8 files of 256 and a query reads 16, so about 6 % of all entries.
+PIVOTS = 256
+POSTED, READ = 8, 16
 #: Share of a file that is compared exactly, and the least number.
 RERANKED, LEAST_RERANKED = 0.25, 100
 BLOCK_ROWS, BLOCK_QUERIES = 10_000, 2_000
@@ -52,15 +53,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the
     cosine. Ties go to smaller ids. A row is never its own neighbour, nor are
     rows of the same id. Vectors that are null, zero or hold nulls or numbers
-    that aren't finite take no part, nor do null ids or vectors of another
-    length than most. An empty table gives an empty result.
+    that aren't finite take no part, nor do null ids. A vector that is shorter than
+    the longest counts as if zeros followed. An empty table gives an empty result.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(F.col("id").isNotNull() & _usable(F.col("v")))
-    length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    rows = rows.where(F.size("v") == (length.n if length else 0))
+    length = rows.agg(F.max(F.size("v"))).first()[0] or 1
+    rows = rows.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(length) - F.size("v"))))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-    pivots = np.array([r.v for r in sample]).reshape(len(sample), length.n if length else 1)
+    pivots = np.array([r.v for r in sample]).reshape(len(sample), length)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,8 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 WORD = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]*+(?![\p{L}\p{M}\p{N}])"
-#: Different texts that must hold both a word and an entity before they count as evidence.
+#: Different texts that must hold both a word and an entity before they count as
+#: evidence, unless a caller says otherwise. In one text alone, every rare word would.
 MIN_TEXTS = 3
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -96,17 +97,17 @@ def _words(text: Column, spans: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)), F.lower))
 
 
-def _disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
+def _disclosing_terms(texts: DataFrame, found: DataFrame, min_texts: int) -> DataFrame:
     """(``text_key``, ``terms``): places of the words that disclose an entity of their text."""
     total = F.lit(float(found.select("text_key").distinct().count()))
     holders = found.where(F.size("spans") > 0).dropDuplicates(["text_key"])
     entities = holders.select("text_key", F.explode("entities").alias("entity"))
     entities = materialize(entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where(
-        F.col("n_entity") >= MIN_TEXTS), "entity"), "repeated-personal-data")
+        F.col("n_entity") >= min_texts), "entity"), "repeated-personal-data")
     # Joined words take less room than arrays while copies are dropped.
     known = texts.select("text_key", F.concat_ws(" ", _words(F.col("text"), base_spans(F.col("text")))).alias("words"))
     known = known.dropDuplicates(["text_key"]).select(F.explode(F.split("words", " ")).alias("term")).groupBy(
-        "term").agg(F.count("*").alias("n_term")).where((F.col("term") != "") & (F.col("n_term") >= MIN_TEXTS))
+        "term").agg(F.count("*").alias("n_term")).where((F.col("term") != "") & (F.col("n_term") >= min_texts))
     words = holders.join(entities.select("text_key").distinct(), "text_key", "left_semi").select(
         "text_key", F.explode(_words(F.col("text"), F.col("spans"))).alias("term")).join(known, "term")
     entropy = F.log2(total / F.col("n_entity"))
@@ -114,7 +115,7 @@ def _disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     # A word too common to disclose the entity even if it stood in all its texts needs no count.
     pairs = entities.join(words, "text_key").where(
         F.log2(total / F.col("n_term")) >= GENERALISE_FROM * entropy - 1e-9).groupBy(
-        "entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= MIN_TEXTS)
+        "entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= min_texts)
     disclosing = materialize(pairs.withColumn(
         "disclosure", F.when(entropy > 0, shared / entropy).otherwise(0.0)).where(
         F.col("disclosure") >= GENERALISE_FROM).select("entity", "term", "disclosure"), "disclosing-terms")
@@ -134,7 +135,7 @@ def _disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
             F.element_at("own", F.lower(w["value"])).alias("disclosure"))).alias("terms"))
 
 
-def _scan(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+def _scan(docs: DataFrame, id_col: str, text_col: str, min_texts: int) -> tuple[DataFrame, DataFrame]:
     """The rows' base spans, stored with the texts that have any, and the disclosing terms."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
         "text_key", F.md5("text"))
@@ -144,18 +145,20 @@ def _scan(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataF
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"),
         F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"]))).alias("entities"),
         F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal-data")
-    return found, materialize(_disclosing_terms(texts, found), "disclosing-places")
+    return found, materialize(_disclosing_terms(texts, found, min_texts), "disclosing-places")
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  min_texts: int = MIN_TEXTS) -> DataFrame:
     """One row for each input row: the id and ``spans``, an array of (``kind``,
     ``start``, ``end``) by kind in the order of ``KINDS`` and by start. Places
-    count characters from 0, ends are exclusive.
+    count characters from 0, ends are exclusive. A word discloses an entity only if
+    ``min_texts`` different texts hold both.
 
     Null and empty texts have no spans, repeated rows give repeated results,
     null ids stay and other columns are ignored.
     """
-    found, terms = _scan(docs, id_col, text_col)
+    found, terms = _scan(docs, id_col, text_col, min_texts)
     names = F.array(*map(F.lit, KINDS))
     extra = F.transform(F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,disclosure:double>>")),
                         lambda t: F.struct(F.lit(len(KINDS) - 1).alias("kind"), t["start"].alias("start"),
@@ -165,11 +168,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
-def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          min_texts: int = MIN_TEXTS) -> DataFrame:
     """``docs`` with personal data replaced by its kind in brackets, disclosing
     words by ``[term]`` or, from ``REMOVE_FROM`` on, by nothing. Null texts stay
     null; rows and other columns stay as they are."""
-    _, terms = _scan(docs, id_col, text_col)
+    _, terms = _scan(docs, id_col, text_col, min_texts)
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
     text = F.col("whole." + text_col)
     spans = F.transform(base_spans(text), lambda s: F.struct(

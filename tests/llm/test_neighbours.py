@@ -32,5 +32,6 @@ def test_odd_vectors_and_ties(spark):
             (4, None, 1, "x"), (5, [0.0, 0.0], 1, "x"), (6, [None, 1.0], 1, "x"), (7, [float("nan"), 1.0], 1, "x"),
             (8, [float("inf"), 1.0], 1, "x"), (9, [1.0], 1, "x"), (None, [1.0, 1.0], 1, "x"), (3, [2.0, 0.0], 1, "x")]
     out = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
-    assert [tuple(r) for r in sorted(out, key=lambda r: r.rank)] == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0)]
+    assert [tuple(r) for r in sorted(out, key=lambda r: r.rank)] == [
+        (0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 9, 1.0), (0, 4, 1, 0.0)]
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
