@@ -72,3 +72,13 @@ def refresh_summary(path: str, reloaded: DataFrame, periods: Iterable[int], stag
               for year in ([0] if name == "all" else years)]
     overwrite_partitions(yearly.unionByName(totals), path, "cell_block", blocks)
     return spark.read.schema(stored.schema).parquet(path).select(*CELL_COLUMNS)
+
+
+def replace_named_cells(path: str, star: DataFrame, names: DataFrame, staging: str) -> None:
+    """Replace the summary's cells of some customer names. ``names`` lists them by
+    state and name, ``star`` holds all star rows that count for them now. Cells of
+    whole states and above are neither read nor written."""
+    stored = star.sparkSession.read.parquet(path).where(F.expr("cell_block div 10000 % 4") == GEO_GRAINS[0])
+    others = stored.join(names, ["customer_state", "customer_name"], "left_anti").select(*CELL_COLUMNS)
+    fresh = cube_aggregate(star).where(F.col("grouping_id") % 4 == GEO_GRAINS[0]).select(*CELL_COLUMNS)
+    overwrite_partitions(stage(_with_block(others.unionByName(fresh)), staging, ["cell_block"]), path, "cell_block")

@@ -114,3 +114,26 @@ _LATER_LOADS = """(
 CUSTOMER_STATUS_UPGRADE_SQL = warehouse_ctes(customers=_LATER_LOADS) + """
 SELECT id_sale, product_key, customer_key, id_customer, customer_status, sale_period, total_price
 FROM fact_wide"""
+
+_MISSED = "(SELECT * FROM customer_snapshots WHERE snapshot_ts <> TIMESTAMP '2016-07-01')"
+LATE_SNAPSHOT_REPAIR_SQL = f"""
+WITH old AS ({warehouse_ctes(customers=_MISSED)} SELECT * FROM dim_customer),
+repaired AS ({WAREHOUSE_CTES}
+    SELECT d.*, (SELECT count(*) FROM fact_wide f WHERE f.customer_key = d.customer_key) AS fact_count
+    FROM dim_customer d),
+compared AS (
+    SELECT r.*, o.customer_key AS old_key,
+           CASE WHEN o.customer_key IS NULL THEN 'new'
+                WHEN o.validity_end_date IS DISTINCT FROM r.validity_end_date THEN 'end_changed' ELSE 'kept' END AS change
+    FROM repaired r LEFT JOIN old o USING (id_customer, validity_start_date))
+SELECT coalesce(old_key, (SELECT coalesce(max(customer_key), 0) FROM old) + row_number() OVER (
+           PARTITION BY old_key IS NULL ORDER BY validity_start_date, id_customer)) AS customer_key,
+       id_customer, customer_name, customer_state, customer_gender, customer_status,
+       validity_start_date, validity_end_date, change, fact_count
+FROM compared"""
+
+CUSTOMER_ERASURE_SQL = WAREHOUSE_CTES + """
+SELECT * REPLACE (CASE WHEN id_customer IN (
+    SELECT id_customer FROM customer_snapshots WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM customer_snapshots))
+    THEN customer_name ELSE 'erased' END AS customer_name)
+FROM dim_customer"""

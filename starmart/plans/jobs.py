@@ -9,6 +9,7 @@ storage, and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from starmart.plans import audits as A
 from starmart.plans import cube_counts as CC
 from starmart.plans import cube_grains as CG
 from starmart.plans import cube_refresh as CR
+from starmart.plans import erasure as E
 from starmart.plans import history as H
 from starmart.plans import known_facts as KF
+from starmart.plans import late_snapshot as LS
 from starmart.plans import load_history as LH
 from starmart.plans import maintenance as M
 from starmart.plans import quality as Q
@@ -31,7 +34,7 @@ from starmart.plans import validation as V
 from starmart.plans import warehouse as W
 from starmart.session import ensure_checkpoint_dir, job_folder
 from starmart.sources.feeds import read_sales_feeds
-from starmart.sources.tables import partition_filter, replace_table
+from starmart.sources.tables import copies_emptied, partition_filter, replace_table
 
 
 def _feeds(spark: SparkSession, source_dir: str):
@@ -389,6 +392,7 @@ def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
 FIRST_QUARTER_2016 = (201601, 201602, 201603)
 PREVIOUS_CUTOFF = dt.datetime(2018, 1, 1)
 NEW_CUTOFF = dt.datetime(2018, 7, 1)
+MISSED_SNAPSHOT = dt.datetime(2016, 7, 1)
 RELOAD_PERIODS = (201601, 201602, 201603, 201604, 201605, 201606)
 
 
@@ -607,6 +611,31 @@ def warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(layout.table("load_log"))
 
 
+def late_snapshot_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse without the customer snapshot of July 2016, then repair it
+    with that snapshot and list the versions with what changed in them."""
+    feeds = _feeds(spark, source_dir)
+    layout = M.WarehouseLayout(job_folder(spark, "late_snapshot_repair"))
+    missing = replace(feeds, customers=feeds.customers.where(F.col("snapshot_ts") != ntz(MISSED_SNAPSHOT)))
+    old = M.store_dimensions(W.build_dimensions(missing), layout, "current")
+    M.store_facts(W.fact_sales(missing, old), layout.facts)
+    dims, _ = LS.load_late_snapshot(feeds, old, layout, MISSED_SNAPSHOT)
+    return LS.repaired_versions(old.customer, dims.customer, M.read_facts(spark, layout.facts))
+
+
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then erase the names of customers who are gone from the
+    source in all its tables. Returns the stored customer history."""
+    feeds = _feeds(spark, source_dir)
+    layout = M.WarehouseLayout(job_folder(spark, "customer_erasure"))
+    with copies_emptied(spark):
+        dims = M.store_dimensions(W.build_dimensions(feeds), layout, "current")
+        facts = M.store_facts(W.fact_sales(feeds, dims), layout.facts)
+        CR.store_summary(W.star_join(facts, dims), layout.table("cube_summary"))
+        E.store_customers(feeds.customers, layout)
+    return E.erase_gone_customers(feeds.customers, layout)
+
+
 def cube_grain_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the six grains of the cube that save the most reading, and list for
     every grain which of them answers it."""

@@ -9,13 +9,19 @@ that are not rewritten keep their files byte for byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Folders that ``materialize`` has written since ``copies_emptied`` began.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema, in declared column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -63,11 +69,28 @@ def materialize(df: DataFrame, label: str, row_group_bytes: int | None = None) -
     """
     from starmart.session import job_folder
     path = job_folder(df.sparkSession, label)
+    if (copies := _copies.get()) is not None:
+        copies.append(path)
     writer = df.write if row_group_bytes is None else df.write.option("parquet.block.size", row_group_bytes)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def copies_emptied(spark: SparkSession) -> Iterator[None]:
+    """Empty the folders that ``materialize`` writes inside the block when it ends,
+    so that no copy of personal data is left in them. What was computed from them
+    must be stored by then."""
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for path in made:
+            spark.range(0).write.mode("overwrite").parquet(path)
+
+
 def overwrite_partitions(staged: DataFrame, path: str, partition_col: str,
                          values: Iterable[int] | None = None) -> None:
     """Replace the given partitions of the table at ``path`` with ``staged``.

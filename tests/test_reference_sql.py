@@ -110,6 +110,8 @@ CASES = {
     "revenue_restatements": (jobs.revenue_restatements, msql.REVENUE_RESTATEMENTS_SQL),
     "streaming_two_feed_load": (jobs.streaming_two_feed_load, msql.STREAMING_FACT_LOAD_SQL),
     "products_bought_together": (jobs.products_bought_together, rsql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "late_snapshot_repair": (jobs.late_snapshot_repair, hsql.LATE_SNAPSHOT_REPAIR_SQL),
+    "customer_erasure": (jobs.customer_erasure, hsql.CUSTOMER_ERASURE_SQL),
     "streaming_fact_load": (jobs.streaming_fact_load, msql.STREAMING_FACT_LOAD_SQL),
 }
 
