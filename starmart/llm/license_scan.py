@@ -13,6 +13,7 @@ owner in the conditions or the disclaimer is not recognised.
 from __future__ import annotations
 
 from importlib import resources
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PRO
 LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
-#: Public licence texts and the notices that name a licence, by SPDX identifier.
+#: Public licence texts by SPDX identifier.
 KNOWN = [
     ("MIT", """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -66,13 +67,6 @@ appear in all copies.""" + _DISCLAIMER),
     ("0BSD", "BSD Zero Clause License\n" + _PERMISSION + "." + _DISCLAIMER),
     ("BSD-2-Clause", "BSD 2-Clause License\n" + _BSD + _BSD_DISCLAIMER),
     ("BSD-3-Clause", "BSD 3-Clause License\n" + _BSD + _NO_ENDORSEMENT + _BSD_DISCLAIMER),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
 
 #: Lines that may stand in place of a text's first line; it may also be missing.
@@ -85,6 +79,34 @@ HEADINGS = {
     "BSD-3-Clause": ["", "The BSD 3-Clause License", "BSD License", "New BSD License",
                      'BSD 3-Clause "New" or "Revised" License'],
 }
+#: How notices name a licence.
+NAMES = {
+    "MIT": ["the MIT License", "the MIT License (MIT)", "MIT"],
+    "ISC": ["the ISC License"],
+    "0BSD": ["the BSD Zero Clause License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", 'the Apache License, Version 2.0 (the "License")',
+                   "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPLv2", "GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPLv3", "GPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+#: A notice is a subject, a verb, a name and an ending.
+SUBJECTS = ["", "This project is", "This work is", "This software is", "This program is", "This library is",
+            "This repository is", "This document is", "This code is"]
+VERBS = ["licensed under", "released under", "distributed under", "available under", "published under"]
+ENDINGS = ["", "see LICENSE", "see LICENSE for details", "see LICENSE for more information", "see the LICENSE file",
+           "see the LICENSE file for details", "see the LICENSE.md file for details",
+           "see the [LICENSE](LICENSE) file for details", "see the [LICENSE](LICENSE.md) file for details",
+           "see the [LICENSE.md](LICENSE.md) file for details"]
 #: Appendices on how to apply a licence follow this line and are often left out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
@@ -99,18 +121,30 @@ def canonical(text: Column) -> Column:
         F.lower(text), r"(?m)^[^\p{L}\n]*(?:(?:copyright|\(c\)|©)[^\n]*\d{4}|copyright[^\p{L}\n]*(?:\(c\)|©)|©)[^\n]*$"
         r"|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
+    # With two blanks between words, a replaced word leaves the next one its own.
+    text = F.concat(F.lit(" "), F.replace(text, F.lit(" "), F.lit("  ")), F.lit(" "))
     for spelling, usual in SAME_WORDS.items():
-        text = F.replace(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f" {spelling} "), F.lit(f" {usual} "))
-        text = F.trim(text)
-    return text
+        text = F.replace(text, F.lit(f" {spelling.replace(' ', '  ')} "), F.lit(f" {usual.replace(' ', '  ')} "))
+    return F.trim(F.replace(text, F.lit("  "), F.lit(" ")))
+
+
+def notices() -> list[tuple[str, str]]:
+    """Lines that place a work under a licence: sentences, and SPDX identifiers as
+    they stand in source files."""
+    lines = [(name, f"{subject} {verb} {called} {ending}") for name, called_so in NAMES.items()
+             for subject, verb, called, ending in product(SUBJECTS, VERBS, called_so, ENDINGS)]
+    for name in NAMES:
+        forms = [name, f"{name}-only", f"{name}-or-later", f"{name}+"] if "GPL" in name else [name]
+        lines += [(name, f"SPDX-License-Identifier: {form}") for form in forms]
+    return lines
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``KNOWN`` under all headings, and the texts of the folder ``licenses`` with and without appendix."""
-    rows = list(KNOWN)
+    """``KNOWN`` under all headings, the texts of the folder ``licenses`` with and
+    without appendix, and the ``notices``."""
+    rows = KNOWN + notices()
     for name, text in KNOWN:
-        if "\n" in text:
-            rows += [(name, heading + "\n" + text.split("\n", 1)[1]) for heading in HEADINGS[name]]
+        rows += [(name, heading + "\n" + text.split("\n", 1)[1]) for heading in HEADINGS[name]]
     for file in (resources.files("starmart.llm") / "licenses").iterdir():
         name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         terms, end, _ = text.partition(END_OF_TERMS)

@@ -41,6 +41,24 @@ def test_padded_notice(spark):
     assert scan_licenses(docs, known_licenses(spark)).first().notices == ["MIT"]
 
 
+def test_usual_notices(spark):
+    lines = {"// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+             "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details": "MIT",
+             "This project is licensed under the MIT License.": "MIT",
+             "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+             ' * Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "We asked whether it was released under the MIT License.": None}
+    docs = spark.createDataFrame([(i, f"import os\n{line}\n", None, 1) for i, line in enumerate(lines)], SCHEMA)
+    found = {r.doc_id: r.notices for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert found == {i: [name] if name else [] for i, name in enumerate(lines.values())}
+
+
+def test_equal_spellings_in_a_row(spark):
+    text = spark.createDataFrame([("Licence licence, LICENCE; sub-license",)], "text string")
+    assert text.select(license_scan.canonical(text.text)).first()[0] == "license license license sublicense"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "x", 1)], SCHEMA)
     assert scan_licenses(docs.limit(0), known_licenses(spark)).count() == 0
