@@ -482,10 +482,8 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per feed and rule; violating rows go to quarantine."""
     feeds = _feeds(spark, source_dir)
     folder = job_folder(spark, "source_validation")
-    classified = V.materialized_classification(feeds)
-    for table, rows in V.quarantine_rows(classified).items():
-        replace_table(rows, f"{folder}/quarantine/{table}")
-    return V.rule_violations(classified)
+    rejected = V.rejected_rows(V.classify_feeds(feeds))
+    return V.rule_violations({t: replace_table(rows, f"{folder}/quarantine/{t}") for t, rows in rejected.items()})
 
 
 def load_operational_sources(spark: SparkSession, source_dir: str) -> DataFrame:

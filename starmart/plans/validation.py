@@ -59,6 +59,12 @@ def materialized_classification(feeds: SalesFeeds) -> dict[str, DataFrame]:
     return {t: materialize(df, f"classified-{t}") for t, df in classify_feeds(feeds).items()}
 
 
+def rejected_rows(classified: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that break some rule, with all their flags. They are few beside
+    the feeds, and all that counting violations needs."""
+    return {t: rows.where(F.col("rule").isNotNull()) for t, rows in classified.items()}
+
+
 def _rule_counts(flags: DataFrame, table: str, rules) -> DataFrame:
     one = flags.agg(*[F.count_if(F.col(f"breaks_{r}")).alias(r) for r in rules])
     structs = [F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),

@@ -14,12 +14,11 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import (CALENDAR_END, CALENDAR_START, calendar_key, date_of_key, date_parts,
                                          in_periods, period_of)
-from starmart.operators.ranking import with_position_in
 from starmart.operators.scd2 import Scd2Spec, load_schedule, replay_snapshots
 from starmart.operators.temporal import point_in_time_join
 from starmart.plans.quality import (CUSTOMER_RULES, PRODUCT_RULES, SELLER_RULES, SnapshotRules,
@@ -42,9 +41,10 @@ STAR_COLUMNS = ["id_sale", "product_key", "id_product", "product_name", "id_sell
 CALENDAR_COLUMNS = ["time_key", "time_date", "time_day", "time_month", "time_year",
                     "time_weekday", "time_quarter"]
 
-# sale_key holds the sale period above these bits and the fact's place in its
-# period below: room for 8.8 trillion facts a month.
-PLACE_BITS = 43
+# sale_key holds the sale period, then the remainder of the sale id by
+# KEY_GROUPS, then the fact's place among those that share both: room for a
+# billion facts in each of the 8,191 groups of a month.
+PERIOD_SHIFT, GROUP_SHIFT, KEY_GROUPS = 43, 30, 8191
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -115,14 +115,23 @@ def sale_lines_with_headers(feeds: SalesFeeds, periods: Iterable[int] | None = N
 
 
 def with_sale_keys(facts: DataFrame) -> DataFrame:
-    """Give every fact of whole periods a distinct ``sale_key``: its period and
-    its place there in order of sale and product version. Loading a period again
-    with the same facts gives the same keys, whatever the sizes of the ids."""
+    """Give every fact of whole periods a distinct ``sale_key``: its period, the
+    group of its sale and its place there in order of sale and product version.
+    Loading a period again with the same facts gives the same keys, whatever the
+    sizes of the ids.
+
+    Facts are shuffled once, for the numbering and for storage by period. A period
+    is dealt to more tasks the more of them there are, so a month that holds a third
+    of all facts makes no task much larger than on a small cluster, and a small
+    table still has few files."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = [c for c in FACT_COLUMNS if c != "sale_key"]
-    placed = with_position_in(facts.select(*columns), "sale_period",
-                              [F.col("id_sale").asc(), F.col("product_key").asc()], "_place")
-    key = F.shiftleft(F.col("sale_period").cast("bigint"), PLACE_BITS) + F.col("_place")
-    return placed.withColumn("sale_key", key).select(*FACT_COLUMNS)
+    dealt = facts.select(*columns, F.pmod("id_sale", F.lit(KEY_GROUPS)).alias("_group")) \
+        .withColumn("_share", F.col("_group") % max(1, tasks // 16)).repartition("sale_period", "_share")
+    in_group = Window.partitionBy("sale_period", "_share", "_group").orderBy("id_sale", "product_key")
+    key = (F.shiftleft(F.col("sale_period").cast("bigint"), PERIOD_SHIFT)
+           + F.shiftleft(F.col("_group"), GROUP_SHIFT) + F.row_number().over(in_group))
+    return dealt.withColumn("sale_key", key).select(*FACT_COLUMNS)
 
 
 def fact_rows(feeds: SalesFeeds, dims: Dimensions, periods: Iterable[int] | None = None,

@@ -118,8 +118,10 @@ fact_wide AS (
            c.customer_gender, c.customer_status, p.product_key, p.product_name,
            t.time_key, t.time_date, t.time_year, t.time_quarter, t.time_month, t.time_day,
            CAST(t.time_year * 100 + t.time_month AS INTEGER) AS sale_period,
-           CAST(t.time_year * 100 + t.time_month AS BIGINT) * 8796093022208 + row_number() OVER (
-               PARTITION BY t.time_year, t.time_month ORDER BY x.id_sale, p.product_key) AS sale_key
+           CAST(t.time_year * 100 + t.time_month AS BIGINT) * 8796093022208
+               + (x.id_sale % 8191 + 8191) % 8191 * 1073741824 + row_number() OVER (
+               PARTITION BY t.time_year, t.time_month, (x.id_sale % 8191 + 8191) % 8191
+               ORDER BY x.id_sale, p.product_key) AS sale_key
     FROM lines_with_headers x
     JOIN dim_seller s ON s.id_seller = x.id_seller AND x.sale_date >= s.validity_start_date
          AND (s.validity_end_date IS NULL OR x.sale_date < s.validity_end_date)

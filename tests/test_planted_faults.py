@@ -57,7 +57,8 @@ def test_sale_keys_do_not_depend_on_the_size_of_ids(spark):
         "id_sale long, seller_key long, customer_key long, product_key long, time_key long, quantity int, "
         "unit_price decimal(10,2), total_price decimal(10,2), discount decimal(10,2), sale_period int")
     keys = {(r.sale_period, r.product_key): r.sale_key for r in W.with_sale_keys(facts).collect()}
-    assert keys == {(202001, 7): (202001 << 43) + 1, (202001, 2**40): (202001 << 43) + 2, (999912, 7): (999912 << 43) + 1}
+    large = (202001 << 43) + (2**62 % 8191 << 30)
+    assert keys == {(202001, 7): large + 1, (202001, 2**40): large + 2, (999912, 7): (999912 << 43) + (8188 << 30) + 1}
 
 
 def _star(spark, rows):
