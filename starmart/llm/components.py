@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.tables import materialize
 
+#: A node with more than one in so many links, and more than HUB_LINKS, is a hub.
+HUBS, HUB_LINKS = 10_000, 1_000
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """The smallest node that each linked node can reach, itself included, as
@@ -15,20 +18,28 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Each step links every node's larger neighbours, then its smaller ones, to
     the smallest neighbour, until nothing changes. The number of steps grows
     with the logarithm of the graph's size, and every step is written out.
+
+    The links of a hub stay where they are: its smallest neighbour is sent to all
+    tasks. There are at most ``HUBS`` such nodes, however large the graph.
     """
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
+    def with_least(edges: DataFrame, links: int) -> DataFrame:
+        """Each link with the smallest of ``u`` and its neighbours."""
+        least = edges.groupBy("u").agg(F.min("v").alias("least"), F.count("*").alias("links")) \
+            .select("u", F.least("u", "least").alias("least"), "links")
+        hubs = F.broadcast(least.where(F.col("links") > max(links // HUBS, HUB_LINKS)).drop("links"))
+        return edges.join(hubs, "u").union(edges.join(hubs, "u", "left_anti").join(least.drop("links"), "u"))
+
+    def star(edges: DataFrame, larger: bool, links: int) -> DataFrame:
         if larger:
             edges = edges.union(edges.select("low", "high")).toDF("u", "v")
         else:
             edges = edges.toDF("u", "v")
-        least = edges.groupBy("u").agg(F.min("v").alias("least"))
-        least = least.select("u", F.least("u", "least").alias("least"))
-        found = edges.join(least, "u")
+        found = with_least(edges, links)
         if larger:
             return found.where(F.col("v") > F.col("u")).select(
                 F.col("v").alias("high"), F.col("least").alias("low")).distinct()
-        return found.select(F.col("v").alias("high"), F.col("least").alias("low")).union(
-            least.toDF("high", "low")).where("high != low").distinct()
+        ends = F.explode(F.array("u", "v")).alias("high")
+        return found.select(ends, F.col("least").alias("low")).where("high != low").distinct()
 
     edges = materialize(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                         .where("high != low").distinct(), "component-links")
@@ -39,4 +50,4 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
                 edges.select("low", "low").distinct())
         mark = seen
-        edges = materialize(star(star(edges, True), False), "component-links")
+        edges = materialize(star(star(edges, True, 2 * seen[0]), False, seen[0]), "component-links")
