@@ -2,7 +2,7 @@
 
 import random
 
-from starmart.llm.components import HUB_LINKS, connected_components
+from starmart.llm.components import connected_components
 
 
 def _expected(links):
@@ -21,9 +21,9 @@ def _expected(links):
 
 def test_hubs_chains_and_rings(spark):
     rng = random.Random(4)
-    hub = [(50_000, 50_001 + i) for i in range(HUB_LINKS * 3)]             # the hub is its smallest node,
-    hub += [(70_000 + i, 80_000) for i in range(HUB_LINKS * 2)]            # or its largest,
-    hub += [(51_000, 70_500), (53_000, 7), (79_999, 79_998)]               # and both hubs reach 7
+    hub = [(50_000, 50_001 + i) for i in range(3000)]             # the hub is its smallest node,
+    hub += [(70_000 + i, 80_000) for i in range(2000)]            # or its largest,
+    hub += [(51_000, 70_500), (53_000, 7), (71_998, 71_999)]               # and both hubs reach 7
     chain = [(i, i + 1) for i in range(100, 164)] + [(900, 901), (901, 902), (902, 900)]
     loose = [(rng.randrange(1000, 3000), rng.randrange(1000, 3000)) for _ in range(900)]
     links = [pair[::rng.choice((1, -1))] for pair in hub + chain + loose + hub[:50] if pair[0] != pair[1]]
