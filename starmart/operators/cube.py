@@ -67,24 +67,48 @@ def cross_hierarchies(star: DataFrame, hierarchies: Sequence[Sequence[str]],
     """Every combination of one level per hierarchy, as grouping sets.
 
     With two hierarchies of 5 and 3 levels this is 15 sets instead of the
-    2^6 of a full cube. Rows are first aggregated to the finest grain, so
-    the grouping-set expansion copies cells rather than facts.
+    2^6 of a full cube. Rows are first aggregated to the finest grain that
+    their sets need, so sets are computed from cells rather than facts.
     """
     columns = [c for h in hierarchies for c in h]
-    return cross_cells(cube_slice(star, columns, measures), hierarchies, measures)
+    upper = cube_slice(star, columns[:-1], measures) if len(hierarchies) > 1 else None
+    return cross_cells(cube_slice(star, columns, measures), hierarchies, measures, upper)
+
+
+def _grouped_sets(cells: DataFrame, hierarchies: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
+    columns = [c for h in hierarchies for c in h]
+    sets = [sum(combo, []) for combo in itertools.product(*[hierarchy_prefixes(h) for h in hierarchies])]
+    grouped = cells.groupingSets([[F.col(c) for c in s] for s in sets], *columns)
+    return grouped.agg(F.grouping_id().cast("int").alias("grouping_id"), *[remeasure(m) for m in measures])
 
 
 def cross_cells(cells: DataFrame, hierarchies: Sequence[Sequence[str]],
-                measures: Sequence[str] = MEASURES) -> DataFrame:
+                measures: Sequence[str] = MEASURES, upper: DataFrame | None = None) -> DataFrame:
     """The grouping sets of ``cross_hierarchies`` from cells that hold the
-    measures already. Several cells may share a member; they add up."""
+    measures already. Several cells may share a member; they add up.
+
+    The last hierarchy should be the one with the most members, such as customers.
+    Cells are dealt out by its finest members, so that all sets which keep these are
+    summed without moving a cell again. The other sets have few cells and are
+    computed from cells without that level, which ``upper`` may give.
+    """
     columns = [c for h in hierarchies for c in h]
-    sets = [sum(combo, []) for combo in itertools.product(*[hierarchy_prefixes(h)
-                                                            for h in hierarchies])]
-    grouped = cells.groupingSets([[F.col(c) for c in s] for s in sets], *columns)
-    return grouped.agg(F.grouping_id().cast("int").alias("grouping_id"),
-                       *[remeasure(m) for m in measures]) \
-        .select(*columns, "grouping_id", *measures)
+    *others, last = hierarchies
+    if not others:
+        return _grouped_sets(cells, hierarchies, measures).select(*columns, "grouping_id", *measures)
+    if upper is None:
+        upper = cells.groupBy(*columns[:-1]).agg(*[remeasure(m) for m in measures])
+    coarse = _grouped_sets(upper, [*others, last[:-1]], measures) \
+        .withColumns({"grouping_id": F.col("grouping_id") * 2 + 1, last[-1]: F.lit(None).cast(cells.schema[last[-1]].dataType)})
+
+    rolled = columns[:-len(last)]
+    kept = [sum(combo, []) for combo in itertools.product(*[hierarchy_prefixes(h) for h in others])]
+    copies = [F.struct(*[(F.col(c) if c in s else F.lit(None).cast(cells.schema[c].dataType)).alias(c) for c in rolled],
+                       F.lit(sum((c not in s) << place for place, c in enumerate(reversed(columns)) if c in rolled))
+                       .alias("grouping_id")) for s in kept]
+    fine = cells.repartition(*last).select(*last, *measures, F.explode(F.array(*copies)).alias("_set")) \
+        .select(*last, *measures, "_set.*").groupBy(*last, *rolled, "grouping_id").agg(*[remeasure(m) for m in measures])
+    return fine.select(*columns, "grouping_id", *measures).unionByName(coarse.select(*columns, "grouping_id", *measures))
 
 
 def drill_down(star: DataFrame, path: Mapping[str, object], child: str,
