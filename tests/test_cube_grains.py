@@ -64,6 +64,17 @@ def test_no_facts(spark, star, scratch):
     assert {r.cells for r in grains.collect()} == {0} and G.read_grain(spark, scratch).count() == 0
 
 
+def test_cells_of_whole_months_and_like_names(spark):
+    """All days of two Decembers, and names that run together if they are only joined."""
+    rows = [(y, 4, 12, d, s, n, "x", "p") for y in (2016, 2017) for d in range(1, 32) for s, n in (("A", "Bc"), ("AB", "c"))]
+    finest = spark.createDataFrame(rows, STAR.split(", id_customer")[0])
+    cells, found = G.count_cells(finest), finest.collect()
+    assert cells == {g: len({tuple(r[c] for c in G.columns_of(g)) for r in found}) for g in cells}
+    # Only short keys are moved to count cells, not the names.
+    plan = G._days_by_year(finest, G.columns_of((0, *G.FINEST[1:])))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(member#" in plan
+
+
 def test_distinct_counts_by_hand(spark, scratch):
     """Customer 1 buys in two months, and 2 is a namesake in the same state."""
     rows = [(2016, 1, m, 1, "A", "ann", "x", "p", c, s, 1, Decimal(10), Decimal(1)) for m, c, s in ((1, 1, 1), (1, 1, 1), (2, 1, 2), (2, 2, 3))]
