@@ -59,8 +59,9 @@ SNAPSHOT_RULES = {r.table: r for r in (CUSTOMER_RULES, PRODUCT_RULES, SELLER_RUL
 def classify_snapshot_rows(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
     """Distinct snapshot rows with ``copies``, ``variants`` (distinct rows of
     the same key and snapshot) and ``rule``: the first of null_required,
-    too_long, conflicting_duplicate that applies, NULL for a usable row."""
-    rows = distinct_with_copies(raw, "copies").repartition(rules.key)
+    too_long, conflicting_duplicate that applies, NULL for a usable row. Rows are
+    dealt out once, by key, which collapsing repeats and counting variants reuse."""
+    rows = distinct_with_copies(raw.repartition(rules.key), "copies")
     rows = with_key_count(rows, [rules.key, rules.ts_col], "variants")
     rule = (F.when(rules.null_required(), F.lit("null_required"))
             .when(rules.too_long(), F.lit("too_long"))
