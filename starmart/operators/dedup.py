@@ -35,6 +35,20 @@ def distinct_with_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
 
 
+def distinct_beside_key(df: DataFrame, key: Sequence[str], copies_col: str, variants_col: str) -> DataFrame:
+    """Distinct rows (nulls compare equal) with the number of raw copies and the
+    number of distinct rows that share their ``key``.
+
+    Rows must be partitioned by a part of the key already. Each task then sorts its
+    rows once, which serves both counts and later joins on the key, and holds no
+    table of distinct rows in memory."""
+    columns = [*key, *(c for c in df.columns if c not in key)]
+    same = Window.partitionBy(*columns).orderBy(columns[0])
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = df.withColumns({copies_col: F.count(F.lit(1)).over(whole), "_nth": F.row_number().over(same)})
+    return with_key_count(counted.where("_nth = 1").drop("_nth"), key, variants_col)
+
+
 def with_key_count(df: DataFrame, key: Sequence[str], count_col: str) -> DataFrame:
     """Add the number of rows sharing each key (NULL keys compare equal).
 

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.compare import code_points
-from starmart.operators.dedup import (distinct_with_copies, latest_version, present_keys,
-                                      with_key_count)
+from starmart.operators.dedup import distinct_beside_key, latest_version, present_keys
 
 
 @dataclass(frozen=True)
@@ -61,8 +60,7 @@ def classify_snapshot_rows(raw: DataFrame, rules: SnapshotRules) -> DataFrame:
     the same key and snapshot) and ``rule``: the first of null_required,
     too_long, conflicting_duplicate that applies, NULL for a usable row. Rows are
     dealt out once, by key, which collapsing repeats and counting variants reuse."""
-    rows = distinct_with_copies(raw.repartition(rules.key), "copies")
-    rows = with_key_count(rows, [rules.key, rules.ts_col], "variants")
+    rows = distinct_beside_key(raw.repartition(rules.key), [rules.key, rules.ts_col], "copies", "variants")
     rule = (F.when(rules.null_required(), F.lit("null_required"))
             .when(rules.too_long(), F.lit("too_long"))
             .when(F.col("variants") > 1, F.lit("conflicting_duplicate")))
@@ -110,8 +108,8 @@ def distinct_lines(details: DataFrame, bucketed: bool = False) -> DataFrame:
     the same product and sale). Lines are partitioned once, by sale, which
     collapsing repeats, the variant count and the joins to headers reuse; lines
     of a table that is ``bucketed`` by sale are partitioned already."""
-    rows = distinct_with_copies(details if bucketed else details.repartition("id_sale"), "copies")
-    return with_key_count(rows, ["id_sale", "id_product"], "variants")
+    return distinct_beside_key(details if bucketed else details.repartition("id_sale"), ["id_sale", "id_product"],
+                               "copies", "variants")
 
 
 def fact_lines(details: DataFrame, bucketed: bool = False) -> DataFrame:
