@@ -8,7 +8,7 @@ coarser cell counts the distinct customers of its rows.
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +32,15 @@ def distinct_counts(spark: SparkSession, path: str) -> DataFrame:
 
     Rows of a customer are merged within each task before they are shuffled, and
     again by customer before cells are counted, so a cell that holds all
-    customers is counted by many tasks."""
-    sets = [[*time, *place, "id_customer"] for time, place in itertools.product(
-        hierarchy_prefixes(TIME_LEVELS), hierarchy_prefixes(GEO_LEVELS))]
+    customers is counted by many tasks. Geography levels are counted one after
+    the other, as a task holds the merged rows of all sets that it counts."""
     buyers = spark.read.parquet(path)
-    each = buyers.groupingSets([[F.col(c) for c in s] for s in sets], *LEVELS, "id_customer") \
-        .agg(F.grouping_id().alias("_set"), F.sum("sales").alias("sales"))
-    return each.groupBy(*LEVELS, "_set").agg(F.count("*").alias("customers"), F.sum("sales").alias("sales")) \
+
+    def counted(place: list[str]) -> DataFrame:
+        sets = [[F.col(c) for c in [*time, *place, "id_customer"]] for time in hierarchy_prefixes(TIME_LEVELS)]
+        each = buyers.groupingSets(sets, *LEVELS, "id_customer").agg(
+            F.grouping_id().alias("_set"), F.sum("sales").alias("sales"))
+        return each.groupBy(*LEVELS, "_set").agg(F.count("*").alias("customers"), F.sum("sales").alias("sales"))
+
+    return reduce(DataFrame.unionByName, map(counted, hierarchy_prefixes(GEO_LEVELS))) \
         .select(*LEVELS, F.shiftright("_set", 1).cast("int").alias("grouping_id"), "customers", "sales")
