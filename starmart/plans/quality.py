@@ -107,9 +107,14 @@ def distinct_lines(details: DataFrame, bucketed: bool = False) -> DataFrame:
     """Distinct sale lines with ``copies`` and ``variants`` (distinct rows of
     the same product and sale). Lines are partitioned once, by sale, which
     collapsing repeats, the variant count and the joins to headers reuse; lines
-    of a table that is ``bucketed`` by sale are partitioned already."""
-    return distinct_beside_key(details if bucketed else details.repartition("id_sale"), ["id_sale", "id_product"],
-                               "copies", "variants")
+    of a table that is ``bucketed`` by sale are partitioned already.
+
+    A task sorts its lines several times, which takes many times the memory of the
+    compressed lines. So the session's number of partitions is given, which keeps
+    adaptive execution from merging them into larger ones."""
+    if not bucketed:
+        details = details.repartition(int(details.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id_sale")
+    return distinct_beside_key(details, ["id_sale", "id_product"], "copies", "variants")
 
 
 def fact_lines(details: DataFrame, bucketed: bool = False) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from starmart.plans import maintenance as M
 from starmart.plans import warehouse as W
-from starmart.plans.quality import current_headers, fact_lines
+from starmart.plans.quality import current_headers, distinct_lines, fact_lines
 from starmart.sources.catalog import load_catalog
 from starmart.sources.feeds import read_sales_feeds
 from tests.helpers import assert_same_rows, rows_of
@@ -40,3 +42,9 @@ def test_a_quarter_reads_only_its_months(spark, small_dir, scratch):
     found = M.read_facts_when(spark, scratch, W.build_calendar(spark), "time_quarter = 2 AND time_year >= 2016")
     assert "dynamicpruning" in _plan(found)
     assert_same_rows(rows_of(found), rows_of(facts.where("sale_period % 100 BETWEEN 4 AND 6 AND sale_period >= 201600")))
+
+
+def test_lines_stay_in_as_many_tasks_as_the_session_sets(spark, small_dir):
+    lines = distinct_lines(read_sales_feeds(spark, small_dir).details)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lines.select(F.spark_partition_id().alias("task")).distinct().count() == tasks
