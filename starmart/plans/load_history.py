@@ -9,7 +9,7 @@ again finds nothing to change.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from starmart.plans import maintenance as M
 from starmart.plans import quality as Q
 from starmart.plans import warehouse as W
 from starmart.sources.feeds import SalesFeeds
-from starmart.sources.tables import append_table, overwrite_partitions, partition_filter, replace_table, stage
+from starmart.sources.tables import append_table, dealt_out, overwrite_partitions, partition_filter, replace_table, stage
 
 LOG_SCHEMA = ("load_no int, table_name string, loaded_at timestamp_ntz, rows_added bigint, rows_changed bigint, "
               "rows_removed bigint, rows_stored bigint")
@@ -62,9 +62,11 @@ def nothing_loaded(feeds: SalesFeeds) -> Loaded:
     return Loaded(W.Dimensions(**dims), {}, None)
 
 
-def run_load(feeds: SalesFeeds, layout: M.WarehouseLayout, before: Loaded, load_no: int, until: dt.datetime) -> Loaded:
+def run_load(feeds: SalesFeeds, layout: M.WarehouseLayout, before: Loaded, load_no: int, until: dt.datetime,
+             lines: DataFrame | None = None) -> Loaded:
     """Bring the warehouse from the state ``before`` up to ``until``: the snapshots
-    taken at that instant and the headers recorded earlier. The log is appended."""
+    taken at that instant and the headers recorded earlier. The log is appended.
+    ``lines`` are the sale lines as ``fact_lines`` prepares them, if that was done."""
     spark = feeds.customers.sparkSession
     loaded_at = spark.range(1).select(load_timestamp().alias("at")).first().at
     changes, dims = {}, {}
@@ -81,7 +83,8 @@ def run_load(feeds: SalesFeeds, layout: M.WarehouseLayout, before: Loaded, load_
     as_of = M.feeds_as_of(feeds, until, until)
     first = before.until is None
     periods = None if first else M.touched_periods(as_of, before.until, until)
-    fresh = stage(M.clustered_by_period(W.fact_sales(as_of, known, periods)), layout.staging(f"facts-{load_no}"), ["sale_period"])
+    facts = W.with_sale_keys(W.fact_rows(as_of, known, periods, lines=lines))
+    fresh = stage(M.clustered_by_period(facts), layout.staging(f"facts-{load_no}"), ["sale_period"])
     kept = fresh.limit(0) if first else M.read_facts(spark, layout.facts).where(partition_filter("sale_period", periods))
     changes["fact_sales"] = table_changes(kept.drop("sale_key"), fresh.drop("sale_key"), FACT_KEY)
     if first:
@@ -98,11 +101,15 @@ def run_load(feeds: SalesFeeds, layout: M.WarehouseLayout, before: Loaded, load_
 
 def load_all(feeds: SalesFeeds, layout: M.WarehouseLayout) -> Loaded:
     """One load for each time that any snapshot was taken, then one for all headers
-    recorded since. There are few loads, so looping over them is bounded."""
+    recorded since. There are few loads, so looping over them is bounded. Every load
+    looks for sales among all headers and lines, so these are dealt out by sale once."""
     taken = set()
     for feed, rules, _ in DIMENSIONS.values():
         taken |= {r[0] for r in getattr(feeds, feed).select(rules.ts_col).distinct().collect()}
     state = nothing_loaded(feeds)
-    for load_no, until in enumerate([*sorted(taken), EVER], start=1):
-        state = run_load(feeds, layout, state, load_no, until)
+    sales = {"sale_headers": feeds.headers, "fact_lines": Q.fact_lines(feeds.details)}
+    with dealt_out(sales, "id_sale", layout.staging("sales")) as stored:
+        feeds = replace(feeds, headers=stored["sale_headers"])
+        for load_no, until in enumerate([*sorted(taken), EVER], start=1):
+            state = run_load(feeds, layout, state, load_no, until, stored["fact_lines"])
     return state

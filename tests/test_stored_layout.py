@@ -9,6 +9,7 @@ from starmart.plans import warehouse as W
 from starmart.plans.quality import current_headers, distinct_lines, fact_lines
 from starmart.sources.catalog import load_catalog
 from starmart.sources.feeds import read_sales_feeds
+from starmart.sources.tables import dealt_out
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -44,6 +45,20 @@ def test_a_quarter_reads_only_its_months(spark, small_dir, scratch):
     assert_same_rows(rows_of(found), rows_of(facts.where("sale_period % 100 BETWEEN 4 AND 6 AND sale_period >= 201600")))
 
 
+def test_sales_dealt_out_once_join_without_moving(spark, small_dir, scratch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    feeds = read_sales_feeds(spark, small_dir)
+    try:
+        before = {t.name for t in spark.catalog.listTables()}
+        with dealt_out({"headers": feeds.headers, "lines": fact_lines(feeds.details)}, "id_sale", scratch) as stored:
+            joined = current_headers(stored["headers"]).join(stored["lines"], "id_sale")
+            assert "SortMergeJoin" in _plan(joined) and "Exchange" not in _plan(joined)
+            assert_same_rows(rows_of(joined), rows_of(current_headers(feeds.headers).join(fact_lines(feeds.details), "id_sale")))
+        assert {t.name for t in spark.catalog.listTables()} == before
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_lines_stay_in_as_many_tasks_as_the_session_sets(spark, small_dir):
     lines = distinct_lines(read_sales_feeds(spark, small_dir).details)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
