@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,10 @@ def measure(name: str) -> Column:
     raise ValueError(f"unknown measure {name}")
 
 
-def remeasure(name: str) -> Column:
-    """Re-aggregate a measure from pre-aggregated cells."""
-    if name == "fact_count":
-        return F.sum("fact_count").cast("bigint").alias("fact_count")
-    cast = "bigint" if name == "quantity" else MONEY_SUM
-    return F.sum(name).cast(cast).alias(name)
+def remeasure(name: str, over: WindowSpec | None = None) -> Column:
+    """Re-aggregate a measure from pre-aggregated cells, of a group or a window."""
+    total = F.sum(name) if over is None else F.sum(name).over(over)
+    return total.cast("bigint" if name in ("quantity", "fact_count") else MONEY_SUM).alias(name)
 
 
 def cube_slice(star: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURES,
@@ -71,8 +69,10 @@ def cross_hierarchies(star: DataFrame, hierarchies: Sequence[Sequence[str]],
     their sets need, so sets are computed from cells rather than facts.
     """
     columns = [c for h in hierarchies for c in h]
-    upper = cube_slice(star, columns[:-1], measures) if len(hierarchies) > 1 else None
-    return cross_cells(cube_slice(star, columns, measures), hierarchies, measures, upper)
+    cells = cube_slice(star, columns, measures)
+    if len(hierarchies) == 1:
+        return cross_cells(cells, hierarchies, measures)
+    return _cross_levels(cells.repartition(*hierarchies[-1]), cube_slice(star, columns[:-1], measures), hierarchies, measures)
 
 
 def _grouped_sets(cells: DataFrame, hierarchies: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
@@ -82,33 +82,57 @@ def _grouped_sets(cells: DataFrame, hierarchies: Sequence[Sequence[str]], measur
     return grouped.agg(F.grouping_id().cast("int").alias("grouping_id"), *[remeasure(m) for m in measures])
 
 
+def _set_cell(finest: DataFrame, last: Sequence[str], rolled: Sequence[str], kept: Sequence[str],
+              measures: Sequence[str]) -> Column:
+    """The cell of one grouping set, in the first row of those that add up to it and
+    NULL in the others. ``kept`` are the columns of ``rolled`` that the set keeps."""
+    place = F.lit(sum((c not in kept) << n for n, c in enumerate(reversed([*rolled, *last])) if c in rolled))
+    members = [(F.col(c) if c in kept else F.lit(None).cast(finest.schema[c].dataType)).alias(c) for c in rolled]
+    below = [c for c in rolled if c not in kept]
+    if not below:
+        return F.struct(*members, place.alias("grouping_id"), *measures)
+    rows = Window.partitionBy(*last, *kept).orderBy(*below)
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cell = F.struct(*members, place.alias("grouping_id"), *[remeasure(m, whole) for m in measures])
+    return F.when(F.row_number().over(rows) == 1, cell)
+
+
+def _cross_levels(finest: DataFrame, upper: DataFrame, hierarchies: Sequence[Sequence[str]],
+                  measures: Sequence[str]) -> DataFrame:
+    """The grouping sets from one cell per finest member, dealt out by the members of
+    the last hierarchy, and from ``upper``, the cells without that one's finest level.
+
+    The sets which keep the finest level are summed without moving a cell again. A
+    task sorts its cells once and sums every level of a hierarchy in that order, which
+    takes a fraction of the memory of a table with the cells of all levels. The other
+    sets have few cells."""
+    columns = [c for h in hierarchies for c in h]
+    *others, last = hierarchies
+    coarse = _grouped_sets(upper, [*others, last[:-1]], measures) \
+        .withColumns({"grouping_id": F.col("grouping_id") * 2 + 1, last[-1]: F.lit(None).cast(finest.schema[last[-1]].dataType)})
+
+    rolled = columns[:-len(last)]
+    sets = [_set_cell(finest, last, rolled, sum(combo, []), measures)
+            for combo in itertools.product(*[hierarchy_prefixes(h) for h in others])]
+    fine = finest.select(*last, F.array(*sets).alias("_sets")) \
+        .select(*last, F.explode(F.array_compact("_sets")).alias("_set")).select(*last, "_set.*")
+    return fine.select(*columns, "grouping_id", *measures).unionByName(coarse.select(*columns, "grouping_id", *measures))
+
+
 def cross_cells(cells: DataFrame, hierarchies: Sequence[Sequence[str]],
-                measures: Sequence[str] = MEASURES, upper: DataFrame | None = None) -> DataFrame:
+                measures: Sequence[str] = MEASURES) -> DataFrame:
     """The grouping sets of ``cross_hierarchies`` from cells that hold the
     measures already. Several cells may share a member; they add up.
 
-    The last hierarchy should be the one with the most members, such as customers.
-    Cells are dealt out by its finest members, so that all sets which keep these are
-    summed without moving a cell again. The other sets have few cells and are
-    computed from cells without that level, which ``upper`` may give.
+    The last hierarchy should be the one with the most members, such as customers,
+    because cells are dealt out by its finest members.
     """
     columns = [c for h in hierarchies for c in h]
-    *others, last = hierarchies
-    if not others:
+    if len(hierarchies) == 1:
         return _grouped_sets(cells, hierarchies, measures).select(*columns, "grouping_id", *measures)
-    if upper is None:
-        upper = cells.groupBy(*columns[:-1]).agg(*[remeasure(m) for m in measures])
-    coarse = _grouped_sets(upper, [*others, last[:-1]], measures) \
-        .withColumns({"grouping_id": F.col("grouping_id") * 2 + 1, last[-1]: F.lit(None).cast(cells.schema[last[-1]].dataType)})
-
-    rolled = columns[:-len(last)]
-    kept = [sum(combo, []) for combo in itertools.product(*[hierarchy_prefixes(h) for h in others])]
-    copies = [F.struct(*[(F.col(c) if c in s else F.lit(None).cast(cells.schema[c].dataType)).alias(c) for c in rolled],
-                       F.lit(sum((c not in s) << place for place, c in enumerate(reversed(columns)) if c in rolled))
-                       .alias("grouping_id")) for s in kept]
-    fine = cells.repartition(*last).select(*last, *measures, F.explode(F.array(*copies)).alias("_set")) \
-        .select(*last, *measures, "_set.*").groupBy(*last, *rolled, "grouping_id").agg(*[remeasure(m) for m in measures])
-    return fine.select(*columns, "grouping_id", *measures).unionByName(coarse.select(*columns, "grouping_id", *measures))
+    totals = [remeasure(m) for m in measures]
+    finest = cells.repartition(*hierarchies[-1]).groupBy(*columns).agg(*totals)
+    return _cross_levels(finest, cells.groupBy(*columns[:-1]).agg(*totals), hierarchies, measures)
 
 
 def drill_down(star: DataFrame, path: Mapping[str, object], child: str,

@@ -24,6 +24,18 @@ def test_levels_add_up_without_copying_the_finest_members(spark):
     assert copied and not any("name#" in line for line in copied)
 
 
+def test_levels_are_summed_in_one_sorted_pass(spark):
+    rows = [(2016, m, "AB", name, 1) for m in (1, 2) for name in ("Ann", "Bob")]
+    star = spark.createDataFrame(rows, "year int, month int, state string, name string, quantity int")
+    found = C.cross_hierarchies(star, [TIME, PLACE], ["quantity"]).where("grouping_id % 4 = 0")
+    assert {r[0]: r[1] for r in found.groupBy("grouping_id").sum("quantity").collect()} == {0b0000: 4, 0b0100: 4, 0b1100: 4}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+    dealt = next(i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line)
+    # No table of the cells of all levels, and one order for all of them.
+    assert not any("HashAggregate" in line for line in plan[:dealt])
+    assert sum("- Sort [" in line for line in plan[:dealt]) == 1
+
+
 def test_no_facts_give_no_cells(spark):
     cells = spark.createDataFrame([], "year int, month int, state string, name string, quantity bigint")
     assert C.cross_cells(cells, [TIME, PLACE], ["quantity"]).isEmpty()
