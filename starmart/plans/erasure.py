@@ -20,18 +20,21 @@ from starmart.plans import maintenance as M
 from starmart.plans import quality as Q
 from starmart.plans import warehouse as W
 from starmart.plans.cube_refresh import replace_named_cells
-from starmart.sources.tables import replace_table, stage
+from starmart.sources.tables import copies_emptied, materialize, replace_table, stage
 
 ERASED = "erased"
 CUSTOMER_TABLES = ("operational/customer_snapshots", "quarantine/customer_snapshots")
 
 
 def store_customers(customers: DataFrame, layout: M.WarehouseLayout) -> None:
-    """Store the usable rows of the customer feed, and the rejected ones in quarantine."""
-    rows = Q.classify_snapshot_rows(customers, Q.CUSTOMER_RULES)
+    """Store the usable rows of the customer feed, and the rejected ones in quarantine.
+    Rows are classified once for both; no copy of them is left."""
     usable, rejected = CUSTOMER_TABLES
-    replace_table(rows.where(F.col("rule").isNull()).select(*customers.columns), layout.table(usable))
-    replace_table(rows.where(F.col("rule").isNotNull()).select(*customers.columns, "copies", "rule"), layout.table(rejected))
+    with copies_emptied(customers.sparkSession):
+        rows = materialize(Q.classify_snapshot_rows(customers, Q.CUSTOMER_RULES), "classified-customers")
+        replace_table(rows.where(F.col("rule").isNull()).select(*customers.columns), layout.table(usable))
+        replace_table(rows.where(F.col("rule").isNotNull()).select(*customers.columns, "copies", "rule"),
+                      layout.table(rejected))
 
 
 def present_customers(customers: DataFrame) -> DataFrame:
